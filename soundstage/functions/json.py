@@ -77,7 +77,7 @@ def number_text(text: Column | str, key: str, value: Column) -> Column:
     holding the same key first) the variant's own text is used.
     """
     pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
-    raw = F.regexp_extract(_col(text), F.lit(pattern), 1)
+    raw = F.regexp_extract(_col(text), pattern, 1)
     parsed = F.try_variant_get(value, "$", "double")
     same = (raw != F.lit("")) & (raw.try_cast("double") == parsed)
     return F.when(same, raw).otherwise(F.try_variant_get(value, "$", "string"))

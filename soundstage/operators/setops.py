@@ -19,16 +19,19 @@ def new_rows(
     so extra columns such as a surrogate id are ignored.
 
     When ``prune_col`` and its candidate ``bounds`` (least, greatest) are
-    given, only existing rows in that range or with a NULL value are
-    compared.  This is lossless because the column is part of the comparison,
+    given (as text, cast to the column's type, so no time zone is involved),
+    only existing rows in that range or with a NULL value are compared.  This is lossless because the column is part of the comparison,
     and it lets the scan of a large target skip row groups by statistics.
     """
     target = existing.select(*candidates.columns)
     if prune_col is not None and bounds is not None:
         lo, hi = bounds
         c = F.col(prune_col)
+        dtype = dict(target.dtypes)[prune_col]
         if lo is None:
             target = target.where(c.isNull())
         else:
-            target = target.where(c.isNull() | c.between(F.lit(lo), F.lit(hi)))
+            target = target.where(
+                c.isNull() | c.between(F.lit(lo).cast(dtype), F.lit(hi).cast(dtype))
+            )
     return candidates.subtract(target)

@@ -74,7 +74,7 @@ class Checked:
     @property
     def staged(self) -> DataFrame:
         """The accepted records: key columns then the typed staging columns."""
-        return self.records.where(F.col("status") == STATUS_ACCEPTED).select(
+        return self.records.where(F.col("_status") == STATUS_ACCEPTED).select(
             *self.key_cols, *[c.name for c in self.columns]
         )
 
@@ -82,12 +82,12 @@ class Checked:
         """One row per rejected field (or per malformed record)."""
         file_col, line_col = (self.key_cols + (None,))[:2]
         line_no = F.col(line_col) if line_col else F.lit(None).cast("int")
-        return self.records.where(F.col("status") == STATUS_REJECTED).select(
+        return self.records.where(F.col("_status") == STATUS_REJECTED).select(
             F.lit(load_time).cast("timestamp").alias("load_time"),
             F.lit(table_name).alias("table_name"),
             F.col(file_col).alias("file_path"),
             line_no.alias("line_no"),
-            F.explode("errors").alias("e"),
+            F.explode("_errors").alias("e"),
         ).select(
             "load_time", "table_name", "file_path", "line_no",
             "e.column_name", "e.raw_value", "e.reason",
@@ -139,13 +139,13 @@ def check_json_records(
         .when(obj.isNull(), malformed)
         .otherwise(errors)
     )
-    records = parsed.select(*key_cols, *typed_cols, errors.alias("errors"), blank.alias("_blank"))
+    records = parsed.select(*key_cols, *typed_cols, errors.alias("_errors"), blank.alias("_blank"))
     status = (
         F.when(F.col("_blank"), F.lit(STATUS_BLANK))
-        .when(F.size("errors") > 0, F.lit(STATUS_REJECTED))
+        .when(F.size("_errors") > 0, F.lit(STATUS_REJECTED))
         .otherwise(F.lit(STATUS_ACCEPTED))
     )
-    records = records.select(*key_cols, *[c.name for c in columns], "errors", status.alias("status"))
+    records = records.select(*key_cols, *[c.name for c in columns], "_errors", status.alias("_status"))
     return Checked(records, key_cols, columns)
 
 
