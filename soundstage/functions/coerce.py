@@ -46,25 +46,39 @@ def _integral(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return F.coalesce(exact, F.when(integral, num.cast(target)))
 
 
-def coerce(value: Column, source: T.DataType, spec: Spec) -> tuple[Column, Column]:
-    """(typed value, reason) for one loaded value of type ``source``."""
+def _present(value: Column, source: T.DataType) -> Column:
+    present = value.isNotNull()
+    if isinstance(source, T.StringType):
+        present = present & (value != F.lit(""))  # "" in a numeric field is NULL
+    return present
+
+
+def typed_value(value: Column, source: T.DataType, spec: Spec) -> Column:
+    """The value converted to the declared type; NULL when absent or invalid."""
     target = spec.dtype
-    is_text_source = isinstance(source, T.StringType)
     if isinstance(target, T.StringType):
-        typed = value.cast("string")
-        reason = F.lit(None).cast("string")
-        if spec.width is not None:
-            reason = F.when(F.char_length(typed) > spec.width, F.lit(TOO_LONG))
-        return typed, reason
-
-    # Numeric targets: "" counts as NULL.
-    present = value.isNotNull()
-    if is_text_source:
-        present = present & (value != F.lit(""))
+        return value.cast("string")
     if isinstance(target, T.DecimalType):
         typed = value.try_cast(target.simpleString())
     else:
         typed = _integral(value, source, target)
-    typed = F.when(present, typed)
-    reason = F.when(present & typed.isNull(), F.lit(INVALID_VALUE))
-    return typed, reason
+    return F.when(_present(value, source), typed)
+
+
+def rejection(value: Column, typed: Column, source: T.DataType, spec: Spec) -> Column:
+    """The reason a value is rejected (``too_long``, ``invalid_value``) or NULL.
+
+    ``value`` and ``typed`` should be columns already computed, so that the
+    conversion runs once per row.
+    """
+    if isinstance(spec.dtype, T.StringType):
+        if spec.width is None:
+            return F.lit(None).cast("string")
+        return F.when(F.char_length(typed) > spec.width, F.lit(TOO_LONG))
+    return F.when(_present(value, source) & typed.isNull(), F.lit(INVALID_VALUE))
+
+
+def coerce(value: Column, source: T.DataType, spec: Spec) -> tuple[Column, Column]:
+    """(typed value, reason) for one loaded value of type ``source``."""
+    typed = typed_value(value, source, spec)
+    return typed, rejection(value, typed, source, spec)

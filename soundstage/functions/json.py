@@ -26,17 +26,25 @@ def is_blank(text: Column | str) -> Column:
     return F.regexp_like(_col(text), F.lit(r"^\s*$"))
 
 
+def parse_wrapped(text: Column | str) -> Column:
+    """The text wrapped in ``[`` ``]`` and parsed as a variant (NULL when it is
+    not valid JSON or repeats a key)."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+
+
+def single_object(wrapped: Column) -> Column:
+    """The object of a wrapped record, or NULL unless it held exactly one
+    object.  ``wrapped`` should be a column computed once by ``parse_wrapped``."""
+    ok = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT") & F.try_variant_get(
+        wrapped, "$[1]", "variant"
+    ).isNull()
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_single_object(text: Column | str) -> Column:
     """The record's object as a variant, or NULL unless the text is exactly one
     JSON object with no repeated key."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    ok = (
-        wrapped.isNotNull()
-        & F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT")
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    )
-    return F.when(ok, first)
+    return single_object(parse_wrapped(text))
 
 
 def field(obj: Column, key: str) -> Column:
@@ -51,13 +59,21 @@ def field(obj: Column, key: str) -> Column:
 
 def json_kind(value: Column) -> Column:
     """The JSON kind of a variant value: null, integer, number, boolean,
-    object, array or string.  ``integer`` is a number stored without a
-    fractional part; ``number_text`` decides how it was written."""
+    object, array or string.
+
+    ``integer`` is a number written without a decimal point or exponent.  A
+    variant keeps such a number as an integer when it fits in 64 bits and as
+    a decimal of scale 0 otherwise; a scale-0 decimal that fits in 64 bits was
+    written with a decimal point (``10000.0``).
+    """
     t = F.schema_of_variant(value)
+    wide_integer = F.regexp_like(t, F.lit(r"^DECIMAL\(\d+,0\)$")) & F.try_variant_get(
+        value, "$", "bigint"
+    ).isNull()
     return (
         F.when(value.isNull(), F.lit(None))
         .when(F.is_variant_null(value), F.lit("null"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | wide_integer, F.lit("integer"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("number"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t.startswith("OBJECT"), F.lit("object"))
@@ -83,11 +99,12 @@ def number_text(text: Column | str, key: str, value: Column) -> Column:
     return F.when(same, raw).otherwise(F.try_variant_get(value, "$", "string"))
 
 
-def value_text(text: Column | str, key: str, value: Column) -> Column:
+def value_text(text: Column | str, key: str, value: Column, kind: Column | None = None) -> Column:
     """The value under ``key`` as text: a string without quotes and with escapes
     decoded, a number as written, a boolean, object or array as compact JSON.
-    JSON null and a missing key give NULL."""
-    kind = json_kind(value)
+    JSON null and a missing key give NULL.  ``kind`` may pass a column already
+    holding ``json_kind(value)``."""
+    kind = json_kind(value) if kind is None else kind
     return (
         F.when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
         .when(kind.isin("integer", "number"), number_text(text, key, value))
@@ -96,6 +113,6 @@ def value_text(text: Column | str, key: str, value: Column) -> Column:
     )
 
 
-def is_written_integer(kind: Column, written: Column) -> Column:
-    """True for a number written without a decimal point or exponent."""
-    return (kind == "integer") | ((kind == "number") & ~F.regexp_like(written, F.lit(r"[.eE]")))
+def object_entries(obj: Column) -> Column:
+    """The top-level (key, value) pairs of a variant object, as a map."""
+    return F.try_variant_get(obj, "$", "map<string,variant>")

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..functions import json as J
-from ..functions.coerce import coerce
+from ..functions.coerce import coerce, rejection, typed_value
+from ..session import materialize
 
 STATUS_BLANK = "blank"
 STATUS_ACCEPTED = "accepted"
@@ -106,27 +107,40 @@ def check_json_records(
     repeated key is rejected as ``malformed_json``; otherwise each field is
     read by exact key and coerced, and any too-long or invalid field rejects
     the record.
+
+    The work is split into successive projections (parse, field values, their
+    kinds, their texts, typed values, reasons) so that each expression is
+    evaluated once per record and referenced by name afterwards.  The result
+    is materialised in the shared checkpoint folder.
     """
+    keys = list(key_cols)
+    names = [c.name for c in columns]
     text = F.col(text_col)
-    obj = F.col("_obj")
-    parsed = df.select(*key_cols, text_col, J.parse_single_object(text).alias("_obj"))
-
-    typed_cols: list[Column] = []
-    field_errors: list[Column] = []
-    for spec in columns:
-        value = J.field(obj, spec.name)
-        raw = J.value_text(text, spec.name, value)
-        typed, reason = coerce(raw, T.StringType(), spec)
-        typed_cols.append(typed.alias(spec.name))
-        field_errors.append(
-            F.struct(
-                F.lit(spec.name).alias("column_name"),
-                raw.alias("raw_value"),
-                reason.alias("reason"),
-            )
+    step = df.select(*keys, text_col, J.is_blank(text).alias("_blank"), J.parse_wrapped(text).alias("_w"))
+    step = step.select(*keys, text_col, "_blank", J.single_object(F.col("_w")).alias("_obj"))
+    step = step.select(
+        *keys, text_col, "_blank", "_obj",
+        *[J.field(F.col("_obj"), n).alias(f"_v_{n}") for n in names],
+    )
+    step = step.select(
+        "*", *[J.json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names]
+    )
+    step = step.select(
+        *keys, text_col, "_blank", "_obj",
+        *[J.value_text(text, n, F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_t_{n}") for n in names],
+    )
+    string = T.StringType()
+    step = step.select(
+        "*", *[typed_value(F.col(f"_t_{c.name}"), string, c).alias(c.name) for c in columns]
+    )
+    field_errors = [
+        F.struct(
+            F.lit(c.name).alias("column_name"),
+            F.col(f"_t_{c.name}").alias("raw_value"),
+            rejection(F.col(f"_t_{c.name}"), F.col(c.name), string, c).alias("reason"),
         )
-    errors = F.filter(F.array(*field_errors), lambda e: e["reason"].isNotNull())
-    blank = J.is_blank(text)
+        for c in columns
+    ]
     malformed = F.array(
         F.struct(
             F.lit(None).cast("string").alias("column_name"),
@@ -135,18 +149,20 @@ def check_json_records(
         )
     )
     errors = (
-        F.when(blank, F.array().cast(f"array<{_ERROR}>"))
-        .when(obj.isNull(), malformed)
-        .otherwise(errors)
+        F.when(F.col("_blank"), F.array().cast(f"array<{_ERROR}>"))
+        .when(F.col("_obj").isNull(), malformed)
+        .otherwise(F.filter(F.array(*field_errors), lambda e: e["reason"].isNotNull()))
     )
-    records = parsed.select(*key_cols, *typed_cols, errors.alias("_errors"), blank.alias("_blank"))
+    step = step.select(*keys, *names, "_blank", errors.alias("_errors"))
     status = (
         F.when(F.col("_blank"), F.lit(STATUS_BLANK))
         .when(F.size("_errors") > 0, F.lit(STATUS_REJECTED))
         .otherwise(F.lit(STATUS_ACCEPTED))
     )
-    records = records.select(*key_cols, *[c.name for c in columns], "_errors", status.alias("_status"))
-    return Checked(records, key_cols, columns)
+    records = step.select(*keys, *names, "_errors", status.alias("_status"))
+    # Checked once and stored: the staged rows and the errors both read this,
+    # and filters on the status never re-expand the checking expressions.
+    return Checked(materialize(records), key_cols, columns)
 
 
 def check_event_lines(lines: DataFrame) -> Checked:
