@@ -154,3 +154,49 @@ def catalog_delta(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit("unchanged"))
     )
     return out.select("song_id", status.alias("status"), F.col("versions").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) stating what the quality reports return, over
+# views named after the input tables.  Used to test the jobs.
+_PLAYS_SQL = f"SELECT * FROM ({star_jobs.STAGED_EVENTS_SQL}) WHERE page = 'NextSong'"
+_MATCHED = f"""EXISTS (SELECT 1 FROM ({star_jobs.STAGED_SONGS_SQL}) s
+                WHERE s.title = p.song AND round(s.duration, 3) = round(p.length, 3))"""
+
+MATCH_RATE_BY_DAY_SQL = f"""
+WITH p AS ({_PLAYS_SQL}), m AS (SELECT CAST(make_timestamp(CAST(ts AS BIGINT) * 1000) AS DATE) AS event_date,
+                                       {_MATCHED} AS hit FROM p WHERE ts IS NOT NULL)
+SELECT event_date, count(*) AS plays, count(*) FILTER (WHERE hit) AS matched_plays,
+       (count(*) FILTER (WHERE hit))::DOUBLE / count(*) AS match_rate
+FROM m GROUP BY 1
+"""
+
+UNMATCHED_TITLES_SQL = f"""
+WITH p AS ({_PLAYS_SQL}), u AS (SELECT song, count(*) AS plays FROM p WHERE song IS NOT NULL AND NOT {_MATCHED}
+                                GROUP BY song)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song) AS INTEGER) AS rank, song, plays
+FROM u ORDER BY plays DESC, song LIMIT 20
+"""
+
+AMBIGUOUS_MATCHES_SQL = f"""
+WITH p AS ({_PLAYS_SQL}), s AS ({star_jobs.STAGED_SONGS_SQL}),
+k AS (SELECT title, round(duration, 3) AS r, count(DISTINCT song_id) AS c FROM s
+      WHERE title IS NOT NULL AND duration IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT song_id) > 1)
+SELECT p.song, CAST(round(p.length, 3) AS DECIMAL(8,3)) AS rounded_length, k.c AS candidate_songs, count(*) AS plays
+FROM p JOIN k ON p.song = k.title AND round(p.length, 3) = k.r GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+WITH g AS (SELECT ts, count(*) AS copies, count(DISTINCT landed_at) AS landings
+           FROM listen_log GROUP BY artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page, registration, sessionId, song, status, ts, userAgent, userId)
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, sum(copies)::BIGINT AS rows, count(*) AS events,
+       (sum(copies) - count(*))::BIGINT AS repeated_rows, count(*) FILTER (WHERE landings > 1) AS redelivered_events
+FROM g GROUP BY 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (SELECT make_timestamp(ts * 1000) AS t, CAST(make_timestamp(ts * 1000) AS DATE) AS d, landed_at
+           FROM listen_log WHERE ts IS NOT NULL)
+SELECT d AS event_date, count(*) AS rows, count(*) FILTER (WHERE landed_at >= d + INTERVAL 2 DAY) AS late_rows,
+       max(floor((epoch_us(landed_at) - epoch_us(t)) / 1000000))::BIGINT AS max_lag_seconds
+FROM e GROUP BY d
+"""

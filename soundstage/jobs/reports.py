@@ -267,3 +267,123 @@ def user_listening_totals(spark: SparkSession, folder: str) -> DataFrame:
         epoch_ms_to_timestamp(F.max("ts")).alias("last_seen"),
     ).select(F.col("userId").try_cast("int").alias("user_id"), "plays", "listened_seconds",
              "distinct_songs", "first_seen", "last_seen")
+
+
+# Reference SQL (DuckDB dialect) stating what the reports return, over views
+# named after the input tables.  Used to test the jobs.
+_EVENTS_SQL = "SELECT DISTINCT * EXCLUDE (landed_at) FROM listen_log"
+_DATE = "CAST(make_timestamp(ts * 1000) AS DATE)"
+_TS = "make_timestamp({} * 1000)"
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DATE} AS event_date, count(DISTINCT userId) AS active_users,
+       count(DISTINCT userId) FILTER (WHERE level = 'paid') AS paid_users
+FROM listen_log WHERE ts IS NOT NULL AND userId <> '' GROUP BY 1
+"""
+
+PAID_SHARE_BY_DAY_SQL = f"""
+SELECT {_DATE} AS event_date, count(*) AS plays, count(*) FILTER (WHERE level = 'paid') AS paid_plays,
+       (count(*) FILTER (WHERE level = 'paid'))::DOUBLE / count(*) AS paid_share
+FROM ({_EVENTS_SQL}) WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
+"""
+
+PAGE_COUNTS_BY_DAY_SQL = f"""
+SELECT {_DATE} AS event_date, page, count(*) AS events,
+       count(DISTINCT userId) FILTER (WHERE userId <> '') AS users
+FROM listen_log WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId, TRY_CAST(max(userId) FILTER (WHERE userId <> '') AS INTEGER) AS user_id,
+       {_TS.format('min(ts)')} AS start_time, {_TS.format('max(ts)')} AS end_time, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0)::DOUBLE AS listened_seconds
+FROM ({_EVENTS_SQL}) WHERE ts IS NOT NULL GROUP BY sessionId
+"""
+
+SESSIONIZE_BY_GAP_SQL = f"""
+WITH e AS (SELECT userId, ts FROM ({_EVENTS_SQL}) WHERE ts IS NOT NULL AND userId <> ''),
+f AS (SELECT userId, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) <= 1800000
+                             THEN 0 ELSE 1 END AS starts FROM e),
+n AS (SELECT userId, ts, sum(starts) OVER (PARTITION BY userId ORDER BY ts
+                                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM f)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST(session_no AS INTEGER) AS session_no,
+       {_TS.format('min(ts)')} AS start_time, {_TS.format('max(ts)')} AS end_time, count(*) AS events
+FROM n GROUP BY userId, session_no
+"""
+
+LEVEL_CHANGES_SQL = f"""
+WITH e AS (SELECT DISTINCT userId, ts, level FROM listen_log WHERE ts IS NOT NULL AND userId <> ''),
+p AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev FROM e)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, {_TS.format('ts')} AS changed_at, prev AS from_level, level AS to_level
+FROM p WHERE prev IS NOT NULL AND prev <> level
+"""
+
+CHURNED_USERS_SQL = f"""
+WITH e AS (SELECT * FROM ({_EVENTS_SQL}) WHERE ts IS NOT NULL AND userId <> ''),
+c AS (SELECT userId, min(ts) AS cts FROM e WHERE page = 'CancelConfirmed' GROUP BY userId),
+l AS (SELECT c.userId, c.cts, min(e.level) AS level FROM c JOIN e ON e.userId = c.userId AND e.ts = c.cts
+      AND e.page = 'CancelConfirmed' GROUP BY c.userId, c.cts)
+SELECT TRY_CAST(l.userId AS INTEGER) AS user_id, {_TS.format('l.cts')} AS cancelled_at, l.level,
+       (SELECT count(*) FROM e WHERE e.userId = l.userId AND e.page = 'NextSong' AND e.ts < l.cts) AS plays_before
+FROM l
+"""
+
+NEXT_SONG_TRANSITIONS_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, song FROM listen_log WHERE page = 'NextSong' AND song IS NOT NULL),
+t AS (SELECT lag(song) OVER (PARTITION BY sessionId ORDER BY itemInSession, song) AS from_song, song AS to_song FROM p)
+SELECT from_song, to_song, count(*) AS transitions FROM t WHERE from_song IS NOT NULL GROUP BY 1, 2
+"""
+
+LISTENING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT userId, {_DATE} AS d FROM listen_log
+           WHERE page = 'NextSong' AND ts IS NOT NULL AND userId <> ''),
+g AS (SELECT userId, d, d - CAST(row_number() OVER (PARTITION BY userId ORDER BY d) AS INTEGER) AS island FROM d),
+r AS (SELECT userId, count(*) AS n, min(d) AS start FROM g GROUP BY userId, island),
+b AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY n DESC, start) AS k FROM r)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST(n AS INTEGER) AS longest_streak_days, start AS streak_start
+FROM b WHERE k = 1
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', {_DATE}) AS DATE) AS week FROM listen_log
+           WHERE ts IS NOT NULL AND userId <> ''),
+c AS (SELECT userId, min(week) AS cohort_week FROM w GROUP BY userId)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS users
+FROM w JOIN c USING (userId) GROUP BY 1, 2
+"""
+
+USER_LISTENING_TOTALS_SQL = f"""
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0)::DOUBLE AS listened_seconds,
+       count(DISTINCT song) FILTER (WHERE page = 'NextSong') AS distinct_songs,
+       {_TS.format('min(ts)')} AS first_seen, {_TS.format('max(ts)')} AS last_seen
+FROM ({_EVENTS_SQL}) WHERE ts IS NOT NULL AND userId <> '' GROUP BY userId
+"""
+
+_FACTS_SQL = f"SELECT * FROM ({star_jobs.FACT_SONGPLAYS_SQL})"
+
+TOP_SONGS_SQL = f"""
+WITH g AS (SELECT song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+           FROM ({_FACTS_SQL}) WHERE song_id IS NOT NULL GROUP BY song_id)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song_id) AS INTEGER) AS rank, song_id, plays, listeners
+FROM g ORDER BY plays DESC, song_id LIMIT 10
+"""
+
+TOP_ARTISTS_SQL = f"""
+WITH g AS (SELECT artist_id, count(*) AS plays, count(DISTINCT song_id) AS songs
+           FROM ({_FACTS_SQL}) WHERE artist_id IS NOT NULL GROUP BY artist_id)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist_id) AS INTEGER) AS rank, artist_id, plays, songs
+FROM g ORDER BY plays DESC, artist_id LIMIT 10
+"""
+
+PLAYS_BY_REGION_SQL = f"""
+SELECT CASE WHEN strpos(location, ', ') > 0 THEN regexp_extract(location, '.*, (.*)$', 1) END AS region,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM ({_FACTS_SQL}) WHERE song_id IS NOT NULL GROUP BY 1
+"""
+
+PLAYS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(start_time) AS SMALLINT) AS hour, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM ({_FACTS_SQL}) WHERE song_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1
+"""

@@ -130,3 +130,29 @@ def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return findings.groupBy("file_path", F.col("f.field").alias("field"), F.col("f.kind").alias("kind")).agg(
         F.count("*").alias("lines")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the source reports return, over
+# views named after the input tables.  Used to test the jobs.
+_OBJECTS_SQL = """SELECT DISTINCT key, size, last_modified,
+       CASE WHEN strpos(key, '/') > 0 THEN split_part(key, '/', 1) ELSE '' END AS prefix
+FROM object_listing WHERE size > 0"""
+
+SOURCE_INVENTORY_SQL = f"""
+SELECT prefix, count(*) AS file_count, sum(size)::BIGINT AS total_bytes, max(last_modified) AS last_modified
+FROM ({_OBJECTS_SQL}) GROUP BY prefix
+"""
+
+SOURCE_PREVIEW_SQL = f"""
+SELECT prefix, CAST(position AS INTEGER) AS position, key, size, last_modified FROM (
+  SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY key) AS position FROM ({_OBJECTS_SQL})
+  WHERE prefix IN ('log_data', 'song_data')) WHERE position <= 3
+"""
+
+LOG_FOLDER_SIZES_SQL = f"""
+SELECT CAST(regexp_extract(key, '^log_data/(\\d{{4}})/(\\d{{2}})/([^/]+)$', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(key, '^log_data/(\\d{{4}})/(\\d{{2}})/([^/]+)$', 2) AS INTEGER) AS month,
+       count(*) AS files, sum(size)::BIGINT AS total_bytes,
+       min(last_modified) AS first_modified, max(last_modified) AS last_modified
+FROM ({_OBJECTS_SQL}) WHERE regexp_matches(key, '^log_data/(\\d{{4}})/(\\d{{2}})/([^/]+)$') GROUP BY 1, 2
+"""

@@ -73,3 +73,70 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def known_user(col: str = "userId"):
     """Rows whose user id is neither NULL nor empty."""
     return F.col(col).isNotNull() & (F.col(col) != F.lit(""))
+
+
+# Reference SQL (DuckDB dialect) stating what the staging and star jobs return,
+# over views named after the input tables.  Used to test the jobs.
+STAGED_EVENTS_SQL = """
+SELECT artist, auth, firstName, gender, CAST(itemInSession AS INTEGER) AS itemInSession, lastName,
+       TRY_CAST(length AS DECIMAL(10,6)) AS length, level, location, method, page,
+       TRY_CAST(registration AS DECIMAL(13,0)) AS registration, CAST(sessionId AS INTEGER) AS sessionId,
+       song, CAST(status AS SMALLINT) AS status, CAST(ts AS DECIMAL(13,0)) AS ts, userAgent,
+       TRY_CAST(NULLIF(userId, '') AS INTEGER) AS userId
+FROM listen_log
+WHERE coalesce(itemInSession BETWEEN -2147483648 AND 2147483647, TRUE)
+  AND coalesce(sessionId BETWEEN -2147483648 AND 2147483647, TRUE)
+  AND coalesce(status BETWEEN -32768 AND 32767, TRUE)
+  AND (length IS NULL OR TRY_CAST(length AS DECIMAL(10,6)) IS NOT NULL)
+  AND (registration IS NULL OR TRY_CAST(registration AS DECIMAL(13,0)) IS NOT NULL)
+  AND (ts IS NULL OR TRY_CAST(ts AS DECIMAL(13,0)) IS NOT NULL)
+  AND (NULLIF(userId, '') IS NULL OR TRY_CAST(userId AS INTEGER) IS NOT NULL)
+  AND coalesce(length(auth) <= 50, TRUE) AND coalesce(length(firstName) <= 50, TRUE)
+  AND coalesce(length(gender) <= 1, TRUE) AND coalesce(length(lastName) <= 50, TRUE)
+  AND coalesce(length(level) <= 10, TRUE) AND coalesce(length(location) <= 150, TRUE)
+  AND coalesce(length(method) <= 7, TRUE) AND coalesce(length(page) <= 50, TRUE)
+"""
+
+STAGED_SONGS_SQL = """
+SELECT artist_id, TRY_CAST(artist_latitude AS DECIMAL(8,6)) AS artist_latitude, artist_location,
+       TRY_CAST(artist_longitude AS DECIMAL(9,6)) AS artist_longitude, artist_name,
+       TRY_CAST(duration AS DECIMAL(10,6)) AS duration, CAST(num_songs AS SMALLINT) AS num_songs,
+       song_id, title, CAST(year AS SMALLINT) AS year
+FROM song_meta
+"""
+
+FACT_SONGPLAYS_SQL = f"""
+WITH e AS ({STAGED_EVENTS_SQL}), s AS ({STAGED_SONGS_SQL})
+SELECT DISTINCT make_timestamp(CAST(e.ts AS BIGINT) * 1000) AS start_time, e.userId AS user_id, e.level,
+       s.song_id, s.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM e LEFT JOIN s ON e.song = s.title AND round(e.length, 3) = round(s.duration, 3)
+"""
+
+ROUNDED_LOOKUP_SQL = f"""
+WITH e AS ({STAGED_EVENTS_SQL}), s AS ({STAGED_SONGS_SQL})
+SELECT e.ts, e.userId, e.sessionId, e.itemInSession, e.song, e.length,
+       CAST(round(e.length, 3) AS DECIMAL(8,3)) AS rounded_length, s.song_id, s.artist_id, s.duration
+FROM e LEFT JOIN s ON e.song = s.title AND round(e.length, 3) = round(s.duration, 3)
+"""
+
+DIM_USERS_SQL = f"""
+SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM ({STAGED_EVENTS_SQL}) WHERE userId IS NOT NULL
+"""
+
+DIM_SONGS_SQL = f"SELECT DISTINCT song_id, title, artist_id, year, duration FROM ({STAGED_SONGS_SQL})"
+
+DIM_ARTISTS_SQL = f"""
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM ({STAGED_SONGS_SQL})
+"""
+
+DIM_TIMES_SQL = f"""
+SELECT DISTINCT start_time, CAST(hour(start_time) AS SMALLINT) AS hour, CAST(day(start_time) AS SMALLINT) AS day,
+       CAST(weekofyear(start_time) AS SMALLINT) AS week, CAST(month(start_time) AS SMALLINT) AS month,
+       CAST(year(start_time) AS SMALLINT) AS year, CAST(dayofweek(start_time) AS SMALLINT) AS weekday
+FROM ({FACT_SONGPLAYS_SQL}) WHERE start_time IS NOT NULL
+"""
+
+TYPED_COERCION_SQL = STAGED_EVENTS_SQL
