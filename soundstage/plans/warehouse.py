@@ -81,6 +81,9 @@ class Warehouse:
         self.create_tables()
 
     def table(self, name: str) -> DataFrame:
+        """The stored table, re-listed first: appends made through another
+        session (such as a stream's micro-batch session) must be visible."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def list_tables(self) -> DataFrame:

@@ -50,7 +50,7 @@ def read_documents(
 ) -> DataFrame:
     """One row per file under ``root`` with its path relative to ``root`` and
     its whole text.  Names starting with ``_`` or ``.`` are skipped by Spark."""
-    df = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+    df = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias(path_col),
                      F.col("value").alias(text_col))
 
