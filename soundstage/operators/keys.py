@@ -18,10 +18,16 @@ from ..session import materialize
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def with_surrogate_key(df: DataFrame, name: str, start: int | Column = 0) -> DataFrame:
+def with_surrogate_key(
+    df: DataFrame, name: str, start: int | Column = 0, materialized: bool = False
+) -> DataFrame:
     """``df`` with a ``bigint`` column ``name`` holding ``start``,
-    ``start + 1``, ... ``start + n - 1``, each once, in front of its columns."""
-    fixed = materialize(df)
+    ``start + 1``, ... ``start + n - 1``, each once, in front of its columns.
+
+    Pass ``materialized=True`` when ``df`` is already a reliable checkpoint
+    (its partitions and row order are then fixed).
+    """
+    fixed = df if materialized else materialize(df)
     cols = fixed.columns
     tagged = fixed.select(
         F.spark_partition_id().alias("_pid"),

@@ -161,8 +161,7 @@ class Warehouse:
             return added
         top = stored.agg(F.max("songplay_id")).first()[0]
         start = 0 if top is None else top + 1
-        keyed = materialize(with_surrogate_key(added, "songplay_id", start))
-        self.append(keyed, "songplays")
+        self.append(with_surrogate_key(added, "songplay_id", start, materialized=True), "songplays")
         return added
 
 

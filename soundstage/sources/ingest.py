@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from .. import schemas as S
 from ..functions import json as J
 from ..functions.coerce import coerce, rejection, typed_value
-from ..session import materialize
+from ..session import materialize, spread
 
 STATUS_BLANK = "blank"
 STATUS_ACCEPTED = "accepted"
@@ -116,7 +116,7 @@ def check_json_records(
     keys = list(key_cols)
     names = [c.name for c in columns]
     text = F.col(text_col)
-    step = df.select(*keys, text_col, J.is_blank(text).alias("_blank"), J.parse_wrapped(text).alias("_w"))
+    step = spread(df).select(*keys, text_col, J.is_blank(text).alias("_blank"), J.parse_wrapped(text).alias("_w"))
     step = step.select(*keys, text_col, "_blank", J.single_object(F.col("_w")).alias("_obj"))
     step = step.select(
         *keys, text_col, "_blank", "_obj",
