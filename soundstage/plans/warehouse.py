@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..functions.time import epoch_ms_to_timestamp
 from ..operators.keys import with_surrogate_key
 from ..operators.setops import new_rows
 from ..session import materialize, scratch_path
@@ -132,7 +133,7 @@ class Warehouse:
             if name == "songs":
                 added = self._append_new(star.build_songs(songs), name)
             elif name == "songplays":
-                added = self._append_facts(star.build_songplays(events, songs))
+                added = self._append_facts(star.build_songplays(events, songs), _start_time_bounds(events))
             elif name == "users":
                 added = self._append_new(star.build_users(events), name)
             elif name == "artists":
@@ -150,13 +151,10 @@ class Warehouse:
             self.append(added, name)
         return added
 
-    def _append_facts(self, candidates: DataFrame) -> DataFrame:
-        cands = materialize(candidates.select(*star.PAYLOAD))
-        lo, hi = cands.agg(
-            F.min("start_time").cast("string"), F.max("start_time").cast("string")
-        ).first()
+    def _append_facts(self, candidates: DataFrame, bounds: tuple) -> DataFrame:
         stored = self.table("songplays")
-        added = materialize(new_rows(cands, stored, prune_col="start_time", bounds=(lo, hi)))
+        cands = candidates.select(*star.PAYLOAD)
+        added = materialize(new_rows(cands, stored, prune_col="start_time", bounds=bounds))
         if added.count() == 0:
             return added
         top = stored.agg(F.max("songplay_id")).first()[0]
@@ -165,6 +163,16 @@ class Warehouse:
         return added
 
 
+def _start_time_bounds(events: DataFrame) -> tuple:
+    """Least and greatest fact start time of staged events, as text."""
+    return tuple(
+        events.agg(
+            epoch_ms_to_timestamp(F.min("ts")).cast("string"),
+            epoch_ms_to_timestamp(F.max("ts")).cast("string"),
+        ).first()
+    )
+
+
 def load_time_now() -> _dt.datetime:
     """The start time of a load, shared by all its error rows."""
     return _dt.datetime.now().replace(microsecond=0)
