@@ -135,7 +135,7 @@ def list_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     wh.reset()
     wh.load(star_jobs.staged_events(spark, folder), star_jobs.staged_songs(spark, folder))
-    return wh.list_tables().where(F.col("table_name").isin(*S.STAR_TABLES))
+    return wh.list_tables()
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,4 +187,5 @@ def broadcast_dimension_join(spark: SparkSession, folder: str) -> DataFrame:
     users = tables["users"].select(
         "user_id", "first_name", "last_name", "gender", F.col("level").alias("user_level")
     )
-    return join_dimension(tables["songplays"], users, "user_id")
+    joined = join_dimension(tables["songplays"], users, "user_id")
+    return joined.select(*star.PAYLOAD, "first_name", "last_name", "gender", "user_level")

@@ -64,11 +64,14 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}`{loc}")
 
     def create_tables(self) -> None:
-        """Create the five star tables and ``load_errors`` if absent."""
+        """Create the five star tables if absent."""
         self.create_schema()
-        for name, cols in list(S.STAR_TABLES.items()) + [("load_errors", S.LOAD_ERRORS)]:
-            ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet")
+        for name, cols in S.STAR_TABLES.items():
+            self._create(name, cols)
+
+    def _create(self, name: str, cols) -> None:
+        ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet")
 
     def drop_tables(self) -> None:
         """Drop the five star tables if present."""
@@ -99,7 +102,10 @@ class Warehouse:
         df.select(*cols).write.insertInto(self.qualified(name))
 
     def record_errors(self, errors: DataFrame) -> int:
-        """Append load errors to the durable ``load_errors`` table."""
+        """Append load errors to the durable ``load_errors`` table, creating
+        it on first use."""
+        self.create_schema()
+        self._create("load_errors", S.LOAD_ERRORS)
         errors = materialize(errors)
         n = errors.count()
         if n:
