@@ -7,7 +7,6 @@ Each job takes a session and the folder holding the input tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans import star
 from ..session import read_table
@@ -70,11 +69,6 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return star.build_star(staged_events(spark, folder), staged_songs(spark, folder))
 
 
-def known_user(col: str = "userId"):
-    """Rows whose user id is neither NULL nor empty."""
-    return F.col(col).isNotNull() & (F.col(col) != F.lit(""))
-
-
 # Reference SQL (DuckDB dialect) stating what the staging and star jobs return,
 # over views named after the input tables.  Used to test the jobs.
 STAGED_EVENTS_SQL = """

@@ -35,6 +35,7 @@ class LoadResult:
     added: dict[str, DataFrame] = field(default_factory=dict)
 
     def report(self, spark: SparkSession) -> DataFrame:
+        """Rows added per table, as a small DataFrame."""
         rows = [(name, n) for name, n in self.rows_added.items()]
         return spark.createDataFrame(rows, "table_name string, rows_added bigint")
 
