@@ -7,6 +7,8 @@ as distributed Spark ML jobs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -110,10 +112,19 @@ def song_recommendations(spark: SparkSession, folder: str, n: int = 10, rank: in
         regParam=0.1, alpha=10.0, maxIter=10, seed=SEED, coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    # Asking for n plus the most songs any user played guarantees n unplayed
-    # songs per user after the played ones are removed.
-    most_played = plays.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(n + int(most_played))
+    # A user who played p songs needs n + p ranked songs to keep n unplayed
+    # ones.  Users are grouped by the power of two at or above p, and each
+    # group asks for n + 2^b songs, so a heavy listener never raises the
+    # ranking depth of everyone else.  The groups are at most ~31.
+    played = plays.groupBy("user_id").agg(F.count("*").alias("p")).withColumn(
+        "b", F.ceil(F.log2(F.col("p") + 1)).cast("int")
+    )
+    groups = sorted(r.b for r in played.select("b").distinct().collect())
+    parts = [
+        model.recommendForUserSubset(played.where(F.col("b") == b).select("user_id"), n + 2**b)
+        for b in groups
+    ]
+    recs = reduce(DataFrame.unionByName, parts)
     flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
         "user_id", "pos", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
     )
