@@ -7,13 +7,15 @@ that are bucketed so that no single listener or session lands in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.time import EPOCH_NTZ, epoch_ms_to_date, epoch_ms_to_timestamp, week_start
-from ..operators.sequence import gap_sessions, with_previous
-from ..session import read_table
+from ..operators.sequence import gap_sessions, running_count, with_previous
+from ..session import materialize, read_table
 from . import star as star_jobs
 
 SESSION_GAP_MS = 1_800_000  # thirty minutes
@@ -269,6 +271,53 @@ def user_listening_totals(spark: SparkSession, folder: str) -> DataFrame:
              "distinct_songs", "first_seen", "last_seen")
 
 
+
+USER_ATTRIBUTES = ("firstName", "lastName", "gender", "level")
+
+
+def user_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The user dimension with validity intervals: per known user, each run of
+    consecutive events (in time order) with the same name, gender and level
+    is one version, valid from its first event until the next version starts.
+
+    This turns the append-only ``users`` table, whose versions carry no time,
+    into a type-2 history that facts can join by time.
+    """
+    attrs = list(USER_ATTRIBUTES)
+    ev = (
+        listen_log(spark, folder)
+        .where(F.col("ts").isNotNull() & known_user())
+        .select("userId", "ts", *attrs)
+        .distinct()
+    )
+    order = ["ts", *attrs]
+    bucket = F.floor(F.col("ts") / F.lit(HOUR_MS * 24))
+    prev = with_previous(ev, ["userId"], order, bucket, ["ts", *attrs])
+    first = F.col("prev_ts").isNull()
+    changed = reduce(lambda a, b: a | b, [~F.col(a).eqNullSafe(F.col(f"prev_{a}")) for a in attrs])
+    # Flagged rows feed both the per-bucket counts and the rows themselves.
+    flagged = materialize(prev.withColumn("_new", first | changed))
+    numbered = running_count(flagged, ["userId"], order, bucket, "_new", "version_no")
+    versions = numbered.groupBy("userId", "version_no").agg(
+        F.min("ts").alias("from_ts"),
+        *[F.min(a).alias(a) for a in attrs],
+        F.count("*").alias("events"),
+    )
+    # A user has one row per version here, so the per-user window stays small.
+    nxt = F.lead("from_ts").over(Window.partitionBy("userId").orderBy("version_no"))
+    return versions.select(
+        F.col("userId").try_cast("int").alias("user_id"),
+        F.col("version_no").cast("int").alias("version_no"),
+        F.col("firstName").alias("first_name"),
+        F.col("lastName").alias("last_name"),
+        "gender",
+        "level",
+        epoch_ms_to_timestamp("from_ts").alias("valid_from"),
+        epoch_ms_to_timestamp(nxt).alias("valid_to"),
+        "events",
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the reports return, over views
 # named after the input tables.  Used to test the jobs.
 _EVENTS_SQL = "SELECT DISTINCT * EXCLUDE (landed_at) FROM listen_log"
@@ -387,3 +436,22 @@ PLAYS_BY_HOUR_SQL = f"""
 SELECT CAST(hour(start_time) AS SMALLINT) AS hour, count(*) AS plays, count(DISTINCT user_id) AS listeners
 FROM ({_FACTS_SQL}) WHERE song_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1
 """
+
+USER_DIMENSION_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT userId, ts, firstName, lastName, gender, level FROM listen_log
+           WHERE ts IS NOT NULL AND userId <> ''),
+p AS (SELECT *, lag(ts) OVER w AS pts, lag(firstName) OVER w AS pf, lag(lastName) OVER w AS pl,
+             lag(gender) OVER w AS pg, lag(level) OVER w AS pv
+      FROM e WINDOW w AS (PARTITION BY userId ORDER BY ts, firstName NULLS FIRST, lastName NULLS FIRST,
+                                         gender NULLS FIRST, level NULLS FIRST)),
+f AS (SELECT *, CASE WHEN pts IS NULL OR firstName IS DISTINCT FROM pf OR lastName IS DISTINCT FROM pl
+                      OR gender IS DISTINCT FROM pg OR level IS DISTINCT FROM pv THEN 1 ELSE 0 END AS n FROM p),
+v AS (SELECT *, sum(n) OVER (PARTITION BY userId ORDER BY ts, firstName NULLS FIRST, lastName NULLS FIRST,
+                                         gender NULLS FIRST, level NULLS FIRST) AS version_no FROM f),
+g AS (SELECT userId, version_no, min(ts) AS from_ts, min(firstName) AS first_name, min(lastName) AS last_name,
+             min(gender) AS gender, min(level) AS level, count(*) AS events FROM v GROUP BY userId, version_no)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST(version_no AS INTEGER) AS version_no, first_name, last_name,
+       gender, level, make_timestamp(from_ts * 1000) AS valid_from,
+       make_timestamp(lead(from_ts) OVER (PARTITION BY userId ORDER BY version_no) * 1000) AS valid_to, events
+FROM g
+"""

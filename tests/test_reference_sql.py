@@ -28,6 +28,7 @@ CASES = {
     "weekly_retention_cohorts": (reports.weekly_retention_cohorts, reports.WEEKLY_RETENTION_COHORTS_SQL),
     "user_listening_totals": (reports.user_listening_totals, reports.USER_LISTENING_TOTALS_SQL),
     "top_songs": (reports.top_songs, reports.TOP_SONGS_SQL),
+    "user_dimension_history": (reports.user_dimension_history, reports.USER_DIMENSION_HISTORY_SQL),
     "top_artists": (reports.top_artists, reports.TOP_ARTISTS_SQL),
     "plays_by_region": (reports.plays_by_region, reports.PLAYS_BY_REGION_SQL),
     "plays_by_hour": (reports.plays_by_hour, reports.PLAYS_BY_HOUR_SQL),
