@@ -2,15 +2,15 @@
 
 Rows are first materialised in the reliable checkpoint folder, which fixes
 their partitions and their order inside each partition.  Each partition's row
-count gives its offset (a table with one row per partition, so its size is
-bounded by the partition count), and a row's id is ``start + offset + its
-index within the partition``.  No row moves between tasks: there is no
-single-partition window and no shuffle of the rows themselves.
+count gives its offset (one number per partition, so the list is bounded by
+the partition count), and a row's id is ``start + offset + its index within
+the partition``.  No row moves between tasks: there is no single-partition
+window and no shuffle of the rows themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -18,6 +18,17 @@ from ..session import materialize
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def partition_offsets(fixed: DataFrame) -> list[int]:
+    """Row counts of each partition of a materialised DataFrame, turned into
+    the offset of its first row (one number per partition)."""
+    counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    offsets, running = [], 0
+    for p in range(fixed.rdd.getNumPartitions()):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    return offsets + [running]
+
+
 def with_surrogate_key(
     df: DataFrame, name: str, start: int | Column = 0, materialized: bool = False
 ) -> DataFrame:
@@ -28,20 +39,11 @@ def with_surrogate_key(
     (its partitions and row order are then fixed).
     """
     fixed = df if materialized else materialize(df)
-    cols = fixed.columns
-    tagged = fixed.select(
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-        *cols,
-    )
-    counts = fixed.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"),
-    ).fillna(0, subset=["_off"])
-    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _INDEX_BITS)
+    offsets = partition_offsets(fixed)
+    # One offset per partition: the list is bounded by the partition count.
+    table = F.array(*[F.lit(o).cast("bigint") for o in offsets[:-1]]) if len(offsets) > 1 else F.array()
+    pid = F.spark_partition_id()
+    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _INDEX_BITS)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return tagged.join(F.broadcast(offsets), "_pid").select(
-        (start_col.cast("bigint") + F.col("_off") + index).alias(name), *cols
-    )
+    key = start_col.cast("bigint") + F.element_at(table, pid + 1) + index
+    return fixed.select(key.alias(name), *fixed.columns)

@@ -162,7 +162,7 @@ class Warehouse:
         stored = self.table("songplays")
         cands = candidates.select(*star.PAYLOAD)
         added = materialize(new_rows(cands, stored, prune_col="start_time", bounds=bounds))
-        if added.count() == 0:
+        if added.isEmpty():
             return added
         top = stored.agg(F.max("songplay_id")).first()[0]
         start = 0 if top is None else top + 1
