@@ -51,7 +51,10 @@ def user_features(log: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("page") == PLAY_PAGE, F.col("length"))).alias("mean_length"),
     ]
     feats = ev.groupBy("userId").agg(*aggs)
-    return feats.fillna(0.0).withColumn("user_id", F.col("userId").try_cast("int")).drop("userId")
+    # Every known user gets a row, even one whose only events are cancellations.
+    users = log.where(known_user()).select("userId").distinct()
+    feats = users.join(feats, "userId", "left").fillna(0.0)
+    return feats.withColumn("user_id", F.col("userId").try_cast("int")).drop("userId")
 
 
 def _feature_cols(df: DataFrame) -> list[str]:
