@@ -99,6 +99,13 @@ def number_text(text: Column | str, key: str, value: Column) -> Column:
     return F.when(same, raw).otherwise(F.try_variant_get(value, "$", "string"))
 
 
+def variant_text(value: Column) -> Column:
+    """A value's text as the variant holds it: a string without quotes, a
+    number in its normalised form, other values as compact JSON.  JSON null
+    and a missing key give NULL.  Cheaper than ``value_text``."""
+    return F.when(~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))
+
+
 def value_text(text: Column | str, key: str, value: Column, kind: Column | None = None) -> Column:
     """The value under ``key`` as text: a string without quotes and with escapes
     decoded, a number as written, a boolean, object or array as compact JSON.

@@ -28,7 +28,7 @@ STATUS_BLANK = "blank"
 STATUS_ACCEPTED = "accepted"
 STATUS_REJECTED = "rejected"
 
-_ERROR = "struct<column_name:string,raw_value:string,reason:string>"
+_REASON = "struct<column_name:string,reason:string>"
 
 
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,8 @@ def relative_path(full: Column, root: str) -> Column:
 
 @dataclass
 class Checked:
-    """Records after checking: typed columns plus ``status`` and ``errors``."""
+    """Records after checking: typed columns plus ``_status``, ``_reasons``
+    and, for rejected records, ``_text``."""
 
     records: DataFrame
     key_cols: tuple[str, ...]
@@ -80,18 +81,36 @@ class Checked:
         )
 
     def errors(self, table_name: str, load_time: _dt.datetime) -> DataFrame:
-        """One row per rejected field (or per malformed record)."""
+        """One row per rejected field (or per malformed record).
+
+        Only rejected records are read here.  Their stored text is parsed
+        again to give each bad field's value exactly as written, so the main
+        check never carries that work.
+        """
         file_col, line_col = (self.key_cols + (None,))[:2]
         line_no = F.col(line_col) if line_col else F.lit(None).cast("int")
-        return self.records.where(F.col("_status") == STATUS_REJECTED).select(
-            F.lit(load_time).cast("timestamp").alias("load_time"),
-            F.lit(table_name).alias("table_name"),
+        rejected = self.records.where(F.col("_status") == STATUS_REJECTED).select(
             F.col(file_col).alias("file_path"),
             line_no.alias("line_no"),
-            F.explode("_errors").alias("e"),
-        ).select(
-            "load_time", "table_name", "file_path", "line_no",
-            "e.column_name", "e.raw_value", "e.reason",
+            "_text",
+            J.parse_single_object(F.col("_text")).alias("_obj"),
+            F.explode("_reasons").alias("e"),
+        )
+        name = F.col("e.column_name")
+        written = F.lit(None).cast("string")
+        for c in self.columns:
+            written = F.when(
+                name == c.name, J.value_text(F.col("_text"), c.name, J.field(F.col("_obj"), c.name))
+            ).otherwise(written)
+        raw = F.when(name.isNull(), F.col("_text")).otherwise(written)
+        return rejected.select(
+            F.lit(load_time).cast("timestamp").alias("load_time"),
+            F.lit(table_name).alias("table_name"),
+            "file_path",
+            "line_no",
+            name.alias("column_name"),
+            raw.alias("raw_value"),
+            F.col("e.reason").alias("reason"),
         )
 
 
@@ -109,9 +128,10 @@ def check_json_records(
     the record.
 
     The work is split into successive projections (parse, field values, their
-    kinds, their texts, typed values, reasons) so that each expression is
-    evaluated once per record and referenced by name afterwards.  The result
-    is materialised in the shared checkpoint folder.
+    texts, typed values, reasons) so that each expression is evaluated once
+    per record and the whole pass compiles into one generated stage.  The
+    result is materialised in the shared checkpoint folder; rejected records
+    keep their text so that ``Checked.errors`` can report values as written.
     """
     keys = list(key_cols)
     names = [c.name for c in columns]
@@ -122,44 +142,49 @@ def check_json_records(
         *keys, text_col, "_blank", "_obj",
         *[J.field(F.col("_obj"), n).alias(f"_v_{n}") for n in names],
     )
-    step = step.select(
-        "*", *[J.json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names]
-    )
+    # Typing needs only the value's text as the variant holds it (a number's
+    # value does not depend on how it was written).  The text exactly as
+    # written is recovered only for fields that are rejected.
+    # Typing needs only each value's text as the variant holds it; a number's
+    # value does not depend on how it was written.
     step = step.select(
         *keys, text_col, "_blank", "_obj",
-        *[J.value_text(text, n, F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_t_{n}") for n in names],
+        *[J.variant_text(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names],
     )
     string = T.StringType()
     step = step.select(
         "*", *[typed_value(F.col(f"_t_{c.name}"), string, c).alias(c.name) for c in columns]
     )
-    field_errors = [
-        F.struct(
-            F.lit(c.name).alias("column_name"),
-            F.col(f"_t_{c.name}").alias("raw_value"),
-            rejection(F.col(f"_t_{c.name}"), F.col(c.name), string, c).alias("reason"),
-        )
-        for c in columns
-    ]
+    field_reasons = F.filter(
+        F.array(*[
+            F.struct(
+                F.lit(c.name).alias("column_name"),
+                rejection(F.col(f"_t_{c.name}"), F.col(c.name), string, c).alias("reason"),
+            )
+            for c in columns
+        ]),
+        lambda e: e["reason"].isNotNull(),
+    )
     malformed = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("column_name"),
-            text.alias("raw_value"),
-            F.lit(S.MALFORMED_JSON).alias("reason"),
-        )
+        F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(S.MALFORMED_JSON).alias("reason"))
     )
-    errors = (
-        F.when(F.col("_blank"), F.array().cast(f"array<{_ERROR}>"))
+    reasons = (
+        F.when(F.col("_blank"), F.array().cast(f"array<{_REASON}>"))
         .when(F.col("_obj").isNull(), malformed)
-        .otherwise(F.filter(F.array(*field_errors), lambda e: e["reason"].isNotNull()))
+        .otherwise(field_reasons)
     )
-    step = step.select(*keys, *names, "_blank", errors.alias("_errors"))
+    step = step.select(*keys, text_col, *names, "_blank", reasons.alias("_reasons"))
     status = (
         F.when(F.col("_blank"), F.lit(STATUS_BLANK))
-        .when(F.size("_errors") > 0, F.lit(STATUS_REJECTED))
+        .when(F.size("_reasons") > 0, F.lit(STATUS_REJECTED))
         .otherwise(F.lit(STATUS_ACCEPTED))
     )
-    records = step.select(*keys, *names, "_errors", status.alias("_status"))
+    step = step.select(*keys, text_col, *names, "_reasons", status.alias("_status"))
+    # Only rejected records keep their text, for the error report.
+    records = step.select(
+        *keys, *names, "_reasons", "_status",
+        F.when(F.col("_status") == STATUS_REJECTED, F.col(text_col)).alias("_text"),
+    )
     # Checked once and stored: the staged rows and the errors both read this,
     # and filters on the status never re-expand the checking expressions.
     return Checked(materialize(records), key_cols, columns)
