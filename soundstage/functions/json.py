@@ -106,18 +106,17 @@ def variant_text(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))
 
 
-def value_text(text: Column | str, key: str, value: Column, kind: Column | None = None) -> Column:
+def value_text(text: Column | str, key: str, value: Column) -> Column:
     """The value under ``key`` as text: a string without quotes and with escapes
     decoded, a number as written, a boolean, object or array as compact JSON.
-    JSON null and a missing key give NULL.  ``kind`` may pass a column already
-    holding ``json_kind(value)``."""
-    kind = json_kind(value) if kind is None else kind
-    return (
-        F.when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
-        .when(kind.isin("integer", "number"), number_text(text, key, value))
-        .when(kind == "string", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
+    JSON null and a missing key give NULL.
+
+    Only values whose text starts like a number look for their written form;
+    a quoted string never matches the unquoted-number pattern, so it keeps
+    its decoded text.
+    """
+    held = variant_text(value)
+    return F.when(F.regexp_like(held, F.lit("^-?[0-9]")), number_text(text, key, value)).otherwise(held)
 
 
 def object_entries(obj: Column) -> Column:
