@@ -189,3 +189,82 @@ def broadcast_dimension_join(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = join_dimension(tables["songplays"], users, "user_id")
     return joined.select(*star.PAYLOAD, "first_name", "last_name", "gender", "user_level")
+
+
+# Reference SQL (DuckDB dialect) stating what the warehouse jobs return, over
+# views named after the input tables.  Used to test the jobs.
+_E, _S = star_jobs.STAGED_EVENTS_SQL, star_jobs.STAGED_SONGS_SQL
+_FACTS = star_jobs.FACT_SONGPLAYS_SQL
+
+
+def _facts_sql(where: str) -> str:
+    return f"""
+WITH e AS (SELECT * FROM ({_E}) WHERE {where}), s AS ({_S})
+SELECT DISTINCT make_timestamp(CAST(e.ts AS BIGINT) * 1000) AS start_time, e.userId AS user_id, e.level,
+       s.song_id, s.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM e LEFT JOIN s ON e.song = s.title AND round(e.length, 3) = round(s.duration, 3)
+"""
+
+
+WAREHOUSE_LOAD_COUNTS_SQL = f"""
+SELECT 'staging_events' AS table_name, count(*) AS row_count FROM ({_E})
+UNION ALL SELECT 'staging_songs', count(*) FROM ({_S})
+UNION ALL SELECT 'songs', count(*) FROM ({star_jobs.DIM_SONGS_SQL})
+UNION ALL SELECT 'songplays', count(*) FROM ({_FACTS})
+UNION ALL SELECT 'users', count(*) FROM ({star_jobs.DIM_USERS_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({star_jobs.DIM_ARTISTS_SQL})
+UNION ALL SELECT 'times', count(*) FROM ({star_jobs.DIM_TIMES_SQL})
+"""
+
+IDEMPOTENT_RELOAD_SQL = f"""
+SELECT table_name, CAST(0 AS BIGINT) AS rows_added, row_count
+FROM ({WAREHOUSE_LOAD_COUNTS_SQL}) WHERE table_name NOT LIKE 'staging_%'
+"""
+
+PRIMARY_KEY_AUDIT_SQL = f"""
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS row_count
+FROM ({star_jobs.DIM_USERS_SQL}) GROUP BY user_id HAVING count(*) > 1 OR user_id IS NULL
+UNION ALL
+SELECT 'songs', song_id, count(*) FROM ({star_jobs.DIM_SONGS_SQL})
+GROUP BY song_id HAVING count(*) > 1 OR song_id IS NULL
+UNION ALL
+SELECT 'artists', artist_id, count(*) FROM ({star_jobs.DIM_ARTISTS_SQL})
+GROUP BY artist_id HAVING count(*) > 1 OR artist_id IS NULL
+UNION ALL
+SELECT 'times', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) FROM ({star_jobs.DIM_TIMES_SQL})
+GROUP BY start_time HAVING count(*) > 1 OR start_time IS NULL
+"""
+
+FOREIGN_KEY_AUDIT_SQL = f"""
+WITH f AS ({_FACTS}), early AS ({_facts_sql(f"ts < {EARLIER_LOAD_BEFORE_MS}")}),
+u AS (SELECT DISTINCT userId AS user_id FROM ({_E}) WHERE ts < {EARLIER_LOAD_BEFORE_MS} AND userId IS NOT NULL),
+s AS ({_S})
+SELECT 'user_id' AS fk_column, CAST(user_id AS VARCHAR) AS key_value, count(*) AS fact_rows FROM f
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u) GROUP BY user_id
+UNION ALL
+SELECT 'song_id', song_id, count(*) FROM f
+WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM s WHERE song_id IS NOT NULL) GROUP BY song_id
+UNION ALL
+SELECT 'artist_id', artist_id, count(*) FROM f
+WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM s WHERE artist_id IS NOT NULL)
+GROUP BY artist_id
+UNION ALL
+SELECT 'start_time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) FROM f
+WHERE start_time IS NOT NULL
+  AND start_time NOT IN (SELECT start_time FROM early WHERE start_time IS NOT NULL) GROUP BY start_time
+"""
+
+BUCKETED_TIME_JOIN_SQL = f"""
+SELECT f.*, t.hour, t.weekday FROM ({_FACTS}) f JOIN ({star_jobs.DIM_TIMES_SQL}) t USING (start_time)
+"""
+
+BROADCAST_DIMENSION_JOIN_SQL = f"""
+SELECT f.*, u.first_name, u.last_name, u.gender, u.level AS user_level
+FROM ({_FACTS}) f LEFT JOIN ({star_jobs.DIM_USERS_SQL}) u ON f.user_id = u.user_id
+"""
+
+INCREMENTAL_NEW_ROWS_SQL = f"""
+SELECT * FROM ({_facts_sql(f"ts >= {SECOND_BATCH_FROM_MS}")})
+EXCEPT
+SELECT * FROM ({_facts_sql(f"ts IS NULL OR ts < {FIRST_BATCH_BEFORE_MS}")})
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from soundstage.jobs import quality, reports, sources, star
+from soundstage.jobs import quality, reports, sources, star, warehouse
 
 from .compare import diff, duckdb_rows, rows
 
@@ -40,6 +40,13 @@ CASES = {
     "source_inventory": (sources.source_inventory, sources.SOURCE_INVENTORY_SQL),
     "source_preview": (sources.source_preview, sources.SOURCE_PREVIEW_SQL),
     "log_folder_sizes": (sources.log_folder_sizes, sources.LOG_FOLDER_SIZES_SQL),
+    "warehouse_load_counts": (warehouse.warehouse_load_counts, warehouse.WAREHOUSE_LOAD_COUNTS_SQL),
+    "idempotent_reload": (warehouse.idempotent_reload, warehouse.IDEMPOTENT_RELOAD_SQL),
+    "primary_key_audit": (warehouse.primary_key_audit, warehouse.PRIMARY_KEY_AUDIT_SQL),
+    "foreign_key_audit": (warehouse.foreign_key_audit, warehouse.FOREIGN_KEY_AUDIT_SQL),
+    "bucketed_time_join": (warehouse.bucketed_time_join, warehouse.BUCKETED_TIME_JOIN_SQL),
+    "broadcast_dimension_join": (warehouse.broadcast_dimension_join, warehouse.BROADCAST_DIMENSION_JOIN_SQL),
+    "incremental_new_rows": (warehouse.incremental_new_rows, warehouse.INCREMENTAL_NEW_ROWS_SQL),
 }
 
 
