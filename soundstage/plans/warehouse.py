@@ -4,7 +4,8 @@ A warehouse is one catalog schema of Parquet tables.  A load stages its two
 inputs, then for ``songs``, ``songplays``, ``users``, ``artists`` and ``times``
 in that order builds the candidate rows, keeps those the table does not hold
 yet (whole-row comparison, NULL equal to NULL, ids ignored) and appends them.
-``times`` comes from the whole stored ``songplays`` after this load's facts.
+``times`` comes from the stored ``songplays`` after this load's facts; the
+facts whose start times it already covers are skipped (see ``_append_times``).
 
 Parquet appends are not transactional, so a load is made safe to rerun
 instead: every step appends only rows that are missing, new ``songplays``
@@ -146,7 +147,7 @@ class Warehouse:
             elif name == "artists":
                 added = self._append_new(star.build_artists(songs), name)
             else:
-                added = self._append_new(star.build_times(self.table("songplays")), name)
+                added = self._append_times()
             result.added[name] = added
             result.rows_added[name] = added.count()
         return result
@@ -158,15 +159,58 @@ class Warehouse:
             self.append(added, name)
         return added
 
+    _TIMES_MARK = "soundstage.times_cover_songplay_id"
+
+    def _append_times(self) -> DataFrame:
+        """Calendar rows for stored facts whose start time ``times`` may lack.
+
+        ``times`` records the highest ``songplay_id`` whose start time it
+        already covers.  Ids only grow, so the facts above that mark are the
+        ones appended since (including those of an interrupted load), and
+        Parquet statistics skip the files below it.  The result equals
+        building ``times`` from the whole stored fact table.
+        """
+        covered = int(self._property("times", self._TIMES_MARK, -1))
+        facts = self.table("songplays")
+        top = self._max_fact_id(at_least=covered + 1)
+        if top is None or top <= covered:
+            return self._append_new(star.build_times(facts.limit(0)), "times")
+        fresh = facts.where(F.col("songplay_id").between(covered + 1, top))
+        added = self._append_new(star.build_times(fresh), "times")
+        self._set_property("times", self._TIMES_MARK, top)
+        return added
+
+    _ID_MARK = "soundstage.songplay_id_floor"
+
+    def _property(self, table: str, key: str, default):
+        shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return {r.key: r.value for r in shown}.get(key, default)
+
+    def _set_property(self, table: str, key: str, value) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def _max_fact_id(self, at_least: int | None = None):
+        """The greatest stored ``songplay_id`` (NULL when none), reading only
+        ids at or above a recorded floor so Parquet statistics skip older
+        files.  A floor that lags behind is still exact: ids above it are read."""
+        floor = int(self._property("songplays", self._ID_MARK, 0))
+        if at_least is not None:
+            floor = max(floor, at_least)
+        top = self.table("songplays").where(F.col("songplay_id") >= floor).agg(F.max("songplay_id")).first()[0]
+        if top is None and floor > 0 and at_least is None:
+            top = self.table("songplays").agg(F.max("songplay_id")).first()[0]
+        return top
+
     def _append_facts(self, candidates: DataFrame, bounds: tuple) -> DataFrame:
         stored = self.table("songplays")
         cands = candidates.select(*star.PAYLOAD)
         added = materialize(new_rows(cands, stored, prune_col="start_time", bounds=bounds))
         if added.isEmpty():
             return added
-        top = stored.agg(F.max("songplay_id")).first()[0]
+        top = self._max_fact_id()
         start = 0 if top is None else top + 1
         self.append(with_surrogate_key(added, "songplay_id", start, materialized=True), "songplays")
+        self._set_property("songplays", self._ID_MARK, start)
         return added
 
 
