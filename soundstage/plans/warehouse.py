@@ -174,7 +174,8 @@ class Warehouse:
         facts = self.table("songplays")
         top = self._max_fact_id(at_least=covered + 1)
         if top is None or top <= covered:
-            return self._append_new(star.build_times(facts.limit(0)), "times")
+            cols = ", ".join(f"`{c}` {t}" for c, t in S.STAR_TABLES["times"])
+            return self.spark.createDataFrame([], cols)
         fresh = facts.where(F.col("songplay_id").between(covered + 1, top))
         added = self._append_new(star.build_times(fresh), "times")
         self._set_property("times", self._TIMES_MARK, top)
