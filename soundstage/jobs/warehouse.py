@@ -53,7 +53,8 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     started = load_time_now()
     events = stage_event_lines(read_table(spark, folder, "log_lines"), wh, started)
     songs = stage_song_documents(read_table(spark, folder, "song_docs"), wh, started)
-    second = wh.load(events.drop("file_path", "line_no"), songs.drop("path"))
+    # The staged deliveries are already stored by their checks.
+    second = wh.load(events.drop("file_path", "line_no"), songs.drop("path"), materialize_inputs=False)
     counts = wh.row_counts()
     out += [(2, t, second.rows_added[t], counts[t]) for t in S.LOAD_ORDER]
     return spark.createDataFrame(out, "load_no int, table_name string, rows_added bigint, row_count bigint")

@@ -123,15 +123,17 @@ class Warehouse:
         staged_events: DataFrame,
         staged_songs: DataFrame,
         tables: tuple[str, ...] = S.LOAD_ORDER,
+        materialize_inputs: bool = True,
     ) -> LoadResult:
         """Append the new rows of one load to ``tables`` (in load order).
 
-        Staging is materialised once in the shared checkpoint folder and
-        registered as the session views ``staging_events`` and
+        Staging is materialised once in the shared checkpoint folder (unless
+        the caller passes ``materialize_inputs=False`` for inputs that already
+        are) and registered as the session views ``staging_events`` and
         ``staging_songs``.
         """
-        events = materialize(staged_events)
-        songs = materialize(staged_songs)
+        events = materialize(staged_events) if materialize_inputs else staged_events
+        songs = materialize(staged_songs) if materialize_inputs else staged_songs
         events.createOrReplaceTempView("staging_events")
         songs.createOrReplaceTempView("staging_songs")
         result = LoadResult()
