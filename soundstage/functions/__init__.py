@@ -1,0 +1 @@
+"""Column expressions: epoch-millisecond time parts, strict JSON, coercion."""

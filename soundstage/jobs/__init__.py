@@ -1,0 +1 @@
+"""Jobs: each takes a SparkSession and the folder holding the input tables."""

@@ -1,0 +1 @@
+"""Generic DataFrame operators: lookups, set difference, keys, sequences, audits, layout."""

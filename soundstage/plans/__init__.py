@@ -1,0 +1 @@
+"""The star schema builders and the durable warehouse."""

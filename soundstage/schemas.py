@@ -68,10 +68,6 @@ SONG_FIELDS: tuple[str, ...] = tuple(c.name for c in STAGING_SONGS)
 LOG_EVENT_FIELDS = EVENT_FIELDS
 
 
-def ddl(columns: tuple[Column, ...]) -> str:
-    return ", ".join(f"`{c.name}` {c.dtype.simpleString()}" for c in columns)
-
-
 # Star schema: column name -> Spark SQL type, in table order.
 SONGPLAYS_PAYLOAD = (
     ("start_time", "timestamp_ntz"),

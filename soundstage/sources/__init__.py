@@ -1,0 +1 @@
+"""Reading and checking raw deliveries and source listings."""
