@@ -42,3 +42,16 @@ def test_scan_reads_only_needed_columns(spark, folders):
     schema = re.search(r"ReadSchema: struct<(.*?)>", plan).group(1)
     assert sorted(f.split(":")[0] for f in schema.split(",")) == ["level", "ts", "userId"]
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(userId)" in plan
+
+
+def test_bucketed_join_needs_no_shuffle(spark, folders):
+    from soundstage.jobs import warehouse
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = warehouse.bucketed_time_join(spark, folders["sf0.001"])
+        df.count()
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
