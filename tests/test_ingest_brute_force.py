@@ -47,6 +47,9 @@ def coerce(value, spec):
     return int(d), None
 
 
+raw_values: dict = {}
+
+
 def stage(records, specs):
     staged, reasons = [], collections.Counter()
     for key, body in records:
@@ -55,6 +58,7 @@ def stage(records, specs):
         obj = parse(body)
         if obj is None:
             reasons[(key, None, "malformed_json")] += 1
+            raw_values[(key, None)] = body
             continue
         typed, bad = [], []
         for spec in specs:
@@ -62,6 +66,7 @@ def stage(records, specs):
             typed.append(v)
             if why:
                 bad.append((key, spec.name, why))
+                raw_values[(key, spec.name)] = text(obj.get(spec.name))
         if bad:
             reasons.update(bad)
         else:
@@ -92,3 +97,14 @@ def test_log_lines(spark, folders, scale):
     checked = I.check_event_lines(spark.read.parquet(f"{folders[scale]}/log_lines.parquet"))
     assert rows(checked.staged.collect()) == rows(want)
     assert _got_reasons(checked, 2) == want_reasons
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejected_values_are_reported_as_written(spark, folders, scale):
+    lines = pq.read_table(f"{folders[scale]}/log_lines.parquet").to_pylist()
+    raw_values.clear()
+    stage([((r["file_path"], r["line_no"]), r["line"]) for r in lines], S.STAGING_EVENTS)
+    checked = I.check_event_lines(spark.read.parquet(f"{folders[scale]}/log_lines.parquet"))
+    got = {((r.file_path, r.line_no), r.column_name): r.raw_value for r in checked.errors("t", None).collect()}
+    want = {k: v for k, v in raw_values.items() if v is not None}
+    assert {k: got[k] for k in want} == want
