@@ -139,6 +139,16 @@ def list_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     return wh.list_tables()
 
 
+def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the activity log and catalog, then reset the warehouse: all five
+    star tables exist again and are empty."""
+    wh = Warehouse.fresh(spark)
+    wh.load(star_jobs.staged_events(spark, folder), star_jobs.staged_songs(spark, folder))
+    wh.reset()
+    names = sorted(r.table_name for r in wh.list_tables().collect())
+    return _counts(spark, [(t, wh.table(t).count()) for t in names])
+
+
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Declared primary keys the append-only dimensions break: repeated keys
     and NULL keys of users, songs, artists and times."""

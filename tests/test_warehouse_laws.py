@@ -63,3 +63,8 @@ def test_load_warehouse_reports_both_loads(spark, folders):
 def test_list_tables_leaves_out_staging(spark, folders):
     names = sorted(r.table_name for r in warehouse.list_warehouse_tables(spark, folders["sf0.001"]).collect())
     assert names == ["artists", "songplays", "songs", "times", "users"]
+
+
+def test_reset_leaves_five_empty_tables(spark, folders):
+    out = {r.table_name: r.row_count for r in warehouse.warehouse_reset(spark, folders["sf0.001"]).collect()}
+    assert out == {t: 0 for t in ("artists", "songplays", "songs", "times", "users")}
