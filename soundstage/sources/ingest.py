@@ -39,7 +39,7 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     numbers exact; a final line break does not make an extra line.
     """
     files = read_documents(spark, root, path_col="file_path", text_col="text")
-    text = F.regexp_replace(F.col("text"), r"\n$", "")
+    text = F.regexp_replace(F.col("text"), r"\n\z", "")
     return files.select(
         "file_path", F.posexplode(F.split(text, "\n")).alias("pos", "line")
     ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

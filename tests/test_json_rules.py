@@ -20,3 +20,14 @@ def test_value_text_keeps_numbers_as_written(spark):
     row = df.select(*[J.value_text(F.col("t"), k, J.field(F.col("o"), k)).alias(k) for k in "abcdfghz"]).first()
     assert row.asDict() == {"a": "10000.0", "b": "xé", "c": "true", "d": '{"e":1}', "f": None,
                             "g": "1.50", "h": "1e5", "z": None}
+
+
+def test_text_files_keep_numbered_lines(spark, tmp_path):
+    from soundstage.sources.ingest import read_text_files
+
+    (tmp_path / "x" / "y").mkdir(parents=True)
+    (tmp_path / "x" / "y" / "a.json").write_text('{"a":1}\n\n')
+    (tmp_path / "b.json").write_text('{"a":1}\n{"b":2}')
+    got = sorted((r.file_path, r.line_no, r.line) for r in read_text_files(spark, str(tmp_path)).collect())
+    assert got == [("b.json", 1, '{"a":1}'), ("b.json", 2, '{"b":2}'),
+                   ("x/y/a.json", 1, '{"a":1}'), ("x/y/a.json", 2, "")]
