@@ -42,8 +42,8 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, sorted, where each first stands, and the sum of each column."""
-    order = np.argsort(keys, kind="stable")
+    """The distinct keys, sorted, where one of each stands, and the sum of each column."""
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     return keys[first], order[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)

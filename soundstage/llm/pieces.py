@@ -206,7 +206,7 @@ def decode(docs: DataFrame, table: PieceTable, column: str = "piece_ids", text:
     content = [content.get(i, b"") for i in range(max(content) + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 256) for b in batches for k in range(0, len(b), 256)):
             texts = [b"".join([content[i] for i in ids or ()])[1:].decode("utf-8", "replace") for ids in batch.column(column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 

@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundstage.llm.text import prefix_hashes, span_hashes, steps, utf8
+from soundstage.llm.text import INVERSE, mix, powers, prefix_hashes, span_hashes, steps, utf8
 from soundstage.session import materialize
 
 #: Bytes of the short strings whose hashes key a window.
 GRAM = 32
 #: Windows in a run at most, so that no string of text grows with its document.
 RUN = 4096
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 
 
 def sliding(least: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -44,8 +44,7 @@ def window_runs(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64, bool))
     gram = min(GRAM, length)
     prefix = prefix_hashes(text)
-    at = np.arange(len(text) - gram + 1)
-    grams = span_hashes(prefix, at, at + gram)
+    grams = mix((prefix[gram:] - prefix[:-gram]) * powers(INVERSE, len(prefix))[:-gram])
     width = length - gram + 1
     keys = sliding(np.minimum, grams, width)
     start = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
@@ -74,30 +73,31 @@ def _eight(text: np.ndarray, room: int) -> np.ndarray:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Positions sorted by the text from there on.
 
-    Starts from eight bytes and doubles the sorted length; only groups that are
-    still equal are sorted again.
+    Starts from eight bytes and triples the sorted length, or doubles it where three
+    ranks don't fit into 64 bits; only groups that are still equal are sorted again.
     """
     first = _eight(text, 0)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.concatenate(([True], first[order][1:] != first[order][:-1]))
     rank = np.zeros(len(text), dtype=np.int64)
     rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
-    sorted_length = 8
+    sorted_length, ranks = 8, 3 if (len(text) + 1) ** 3 < 1 << 63 else 2
     while True:
         single = new & np.append(new[1:], True)
         at = np.flatnonzero(~single)
         if not len(at):
             break
         rows = order[at]
-        beyond = rows + sorted_length
-        second = np.where(beyond < len(text), rank[np.minimum(beyond, len(text) - 1)] + 1, 0)
-        key = rank[rows] * (len(text) + 1) + second
-        again = np.argsort(key, kind="stable")
+        key = rank[rows]
+        for k in range(1, ranks):
+            beyond = rows + k * sorted_length
+            key = key * (len(text) + 1) + np.where(beyond < len(text), rank[np.minimum(beyond, len(text) - 1)] + 1, 0)
+        again = np.argsort(key)
         rows, key = rows[again], key[again]
         order[at] = rows
         new[at] = np.concatenate(([True], key[1:] != key[:-1]))
         rank[rows] = at[np.maximum.accumulate(np.where(new[at], np.arange(len(at)), 0))]
-        sorted_length *= 2
+        sorted_length *= ranks
     return order
 
 
@@ -108,25 +108,27 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     nothing is compared twice.  Stretches of the text advance side by side.
     """
     n = len(text)
-    eight = _eight(text, depth + 16)
+    eight = _eight(text, depth + 24)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
     shared = np.zeros(n, dtype=np.int64)
     stretch = max(64, int(n**0.5))
-    start = np.arange(0, n, stretch)
-    h = np.zeros(len(start), dtype=np.int64)
-    for step in range(stretch):
-        lane = np.flatnonzero(start + step < n)
-        at = start[lane] + step
+    at = np.arange(0, n, stretch)
+    end = np.minimum(at + stretch, n)
+    h = np.zeros(len(at), dtype=np.int64)
+    bytes_used = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+    # In each round a stretch either compares eight more bytes or goes on to its next position.
+    while len(at):
         other = before[at]
-        h[lane] = np.where(other < 0, 0, np.maximum(h[lane] - 1, 0))
-        lane, at, other = lane[other >= 0], at[other >= 0], other[other >= 0]
-        go = np.flatnonzero(h[lane] < depth)
-        while len(go):
-            differ = eight[at[go] + h[lane[go]]] ^ eight[other[go] + h[lane[go]]]
-            h[lane[go]] += sum((differ < np.uint64(1 << b)).astype(np.int64) for b in range(0, 64, 8))
-            go = go[(differ == 0) & (h[lane[go]] < depth)]
-        shared[at] = h[lane]
+        differ = eight[at + h] ^ eight[np.maximum(other, 0) + h]
+        same = 8 - np.searchsorted(bytes_used, differ, side="right")
+        h = np.where(other < 0, 0, h + same)
+        done = (same < 8) | (other < 0) | (h >= depth)
+        shared[at[done]] = h[done]
+        h, at = np.where(done, np.maximum(h - 1, 0), h), at + done
+        going = at < end
+        if not going.all():
+            at, end, h = at[going], end[going], h[going]
     return shared[order]
 
 
