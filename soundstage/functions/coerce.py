@@ -5,6 +5,8 @@ code generation.  ``coerce`` returns the typed value and a rejection reason
 (``too_long`` or ``invalid_value``, NULL when the value is accepted).
 
 * Text is never trimmed or case-folded; a declared width counts characters.
+* A numeric field accepts plain decimal or scientific notation only: no type
+  suffix, hexadecimal digits or surrounding space.
 * Integer targets accept integral numbers (``"39"`` and ``39.0`` alike) in
   range; anything else non-empty is invalid.
 * Decimal targets round half away from zero to their scale, from the number's
@@ -46,6 +48,10 @@ def _integral(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return F.coalesce(exact, F.when(integral, num.cast(target)))
 
 
+#: A number as text.  Casts alone would also take "39d", "0x1p5" and " 39 ".
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _present(value: Column, source: T.DataType) -> Column:
     present = value.isNotNull()
     if isinstance(source, T.StringType):
@@ -62,7 +68,10 @@ def typed_value(value: Column, source: T.DataType, spec: Spec) -> Column:
         typed = value.try_cast(target.simpleString())
     else:
         typed = _integral(value, source, target)
-    return F.when(_present(value, source), typed)
+    present = _present(value, source)
+    if isinstance(source, T.StringType):
+        present = present & F.regexp_like(value, F.lit(_PLAIN_NUMBER))
+    return F.when(present, typed)
 
 
 def rejection(value: Column, typed: Column, source: T.DataType, spec: Spec) -> Column:

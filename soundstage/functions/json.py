@@ -1,10 +1,12 @@
 """Strict JSON handling with built-in expressions only.
 
 A record is accepted as JSON only when its text is exactly one object with no
-repeated key.  Wrapping the text in ``[`` ``]`` and parsing it as a variant
-rejects truncated text, repeated keys and two objects glued together; the
-result must then hold an object at ``$[0]`` and nothing at ``$[1]``.  This
-refuses arrays, bare scalars and comma-separated objects as well.
+repeated key.  The text is followed by a marker, wrapped in ``[`` ``]`` and
+parsed as a variant, which rejects truncated text, repeated keys and two objects
+glued together.  The result must hold an object, then the marker, then nothing.
+The parser ignores what follows a closed array, so without the marker a stray
+``]`` would hide the rest of the text.  Arrays, bare scalars and comma-separated
+objects are refused as well.
 
 Values are read by exact key.  A variant normalises the text of numbers
 (``10000.0`` becomes ``10000``), so the text of a numeric value is recovered
@@ -21,24 +23,30 @@ from pyspark.sql import functions as F
 from .time import _col
 
 
+_END = "end"
+
+
 def is_blank(text: Column | str) -> Column:
     """True for an empty or white-space-only text."""
     return F.regexp_like(_col(text), F.lit(r"^\s*$"))
 
 
 def parse_wrapped(text: Column | str) -> Column:
-    """The text wrapped in ``[`` ``]`` and parsed as a variant (NULL when it is
-    not valid JSON or repeats a key)."""
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    """The text and an end marker, wrapped in ``[`` ``]`` and parsed as a variant
+    (NULL when that is not valid JSON or repeats a key)."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
 
 
 def single_object(wrapped: Column) -> Column:
     """The object of a wrapped record, or NULL unless it held exactly one
     object.  ``wrapped`` should be a column computed once by ``parse_wrapped``."""
-    ok = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT") & F.try_variant_get(
-        wrapped, "$[1]", "variant"
-    ).isNull()
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    ok = (
+        F.schema_of_variant(first).startswith("OBJECT")
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
+    return F.when(ok, first)
 
 
 def parse_single_object(text: Column | str) -> Column:
@@ -88,12 +96,16 @@ _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 def number_text(text: Column | str, key: str, value: Column) -> Column:
     """The number under ``key`` as written in ``text``.
 
-    The first ``"key": <number>`` in the text is used when it denotes the same
-    number as the parsed value; otherwise (escaped key names, a nested object
-    holding the same key first) the variant's own text is used.
+    Nested objects and arrays, up to three levels, are taken out first, so that a
+    key of the same name inside them isn't found.  The first ``"key": <number>``
+    left is used when it denotes the same number as the parsed value; otherwise
+    (escaped key names) the variant's own text is used.
     """
     pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
-    raw = F.regexp_extract(_col(text), pattern, 1)
+    top = F.regexp_replace(_col(text), r"^\s*\{|\}\s*$", "")
+    for _ in range(3):
+        top = F.regexp_replace(top, r"[{\[][^{}\[\]]*[}\]]", "null")
+    raw = F.regexp_extract(top, pattern, 1)
     parsed = F.try_variant_get(value, "$", "double")
     same = (raw != F.lit("")) & (raw.try_cast("double") == parsed)
     return F.when(same, raw).otherwise(F.try_variant_get(value, "$", "string"))
@@ -111,12 +123,11 @@ def value_text(text: Column | str, key: str, value: Column) -> Column:
     decoded, a number as written, a boolean, object or array as compact JSON.
     JSON null and a missing key give NULL.
 
-    Only values whose text starts like a number look for their written form;
-    a quoted string never matches the unquoted-number pattern, so it keeps
-    its decoded text.
+    Only numbers look for their written form; a string keeps its decoded text even
+    if that looks like a number.
     """
-    held = variant_text(value)
-    return F.when(F.regexp_like(held, F.lit("^-?[0-9]")), number_text(text, key, value)).otherwise(held)
+    numeric = json_kind(value).isin("integer", "number")
+    return F.when(numeric, number_text(text, key, value)).otherwise(variant_text(value))
 
 
 def object_entries(obj: Column) -> Column:

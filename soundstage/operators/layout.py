@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is replicated to every task of a join.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
@@ -19,17 +15,13 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFra
     return df.sparkSession.table(table)
 
 
-def join_dimension(
-    fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left outer join of facts to a dimension on ``key``.
 
-    The dimension is replicated to every task only when its row count, taken
-    first, is at most ``max_broadcast_rows``; a larger dimension is joined by
-    shuffling both sides.  Facts with a NULL or unknown key keep one row with
-    NULL dimension columns; a key with k dimension rows repeats its facts k
-    times.
+    Spark replicates the dimension to every task when its size in bytes is under
+    ``spark.sql.autoBroadcastJoinThreshold``, also when that shows only at run
+    time; a larger dimension is joined by shuffling both sides.  Facts with a
+    NULL or unknown key keep one row with NULL dimension columns; a key with k
+    dimension rows repeats its facts k times.
     """
-    n = dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return fact.join(side, key, "left")
+    return fact.join(dim, key, "left")

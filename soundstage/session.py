@@ -56,13 +56,3 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's default parallelism when it has fewer
-    partitions than that (a few large input files), so that CPU-heavy
-    per-row work uses every core.  Inputs already split finer are unchanged
-    and cost no shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

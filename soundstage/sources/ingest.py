@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from .. import schemas as S
 from ..functions import json as J
 from ..functions.coerce import coerce, rejection, typed_value
-from ..session import materialize, spread
+from ..session import materialize
 
 STATUS_BLANK = "blank"
 STATUS_ACCEPTED = "accepted"
@@ -51,12 +51,17 @@ def read_documents(
     """One row per file under ``root`` with its path relative to ``root`` and
     its whole text.  Names starting with ``_`` or ``.`` are skipped by Spark."""
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    return df.select(relative_path(F.col("_metadata.file_path"), root).alias(path_col),
+    return df.select(relative_path(source_file(), root).alias(path_col),
                      F.col("value").alias(text_col))
 
 
+def source_file() -> Column:
+    """The path of the file a row was read from, with escaped characters restored."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(full: Column, root: str) -> Column:
-    """The part of a file URI after the folder ``root``."""
+    """The part of a file's path after the folder ``root``."""
     base = root.split("://", 1)[-1]
     if base.startswith("file:"):
         base = base[len("file:"):]
@@ -136,7 +141,7 @@ def check_json_records(
     keys = list(key_cols)
     names = [c.name for c in columns]
     text = F.col(text_col)
-    step = spread(df).select(*keys, text_col, J.is_blank(text).alias("_blank"), J.parse_wrapped(text).alias("_w"))
+    step = df.select(*keys, text_col, J.is_blank(text).alias("_blank"), J.parse_wrapped(text).alias("_w"))
     step = step.select(*keys, text_col, "_blank", J.single_object(F.col("_w")).alias("_obj"))
     step = step.select(
         *keys, text_col, "_blank", "_obj",
@@ -145,8 +150,6 @@ def check_json_records(
     # Typing needs only the value's text as the variant holds it (a number's
     # value does not depend on how it was written).  The text exactly as
     # written is recovered only for fields that are rejected.
-    # Typing needs only each value's text as the variant holds it; a number's
-    # value does not depend on how it was written.
     step = step.select(
         *keys, text_col, "_blank", "_obj",
         *[J.variant_text(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names],
