@@ -133,11 +133,11 @@ def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
-        for batch in steps(batches, "text", 4 << 20):
+        for batch in steps(batches, "text"):
             data, start, end, _ = _words(batch.column("text"))
             hashes, at = np.unique(span_hashes(prefix_hashes(data), start, end), return_index=True)
             new = ~np.isin(hashes, seen, assume_unique=True)
-            seen = np.union1d(seen, hashes[new])[:4_000_000]
+            seen = np.union1d(seen, hashes[new])[:1_000_000]  # the rest may come again; Spark drops repeats anyway
             raw = data.tobytes()
             words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)]
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())})
@@ -177,7 +177,7 @@ def encode(docs: DataFrame, table: PieceTable, column: str = "piece_ids") -> Dat
     schema = docs.select("*", F.array().cast("array<int>").alias(column)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text", 2 << 20):
+        for batch in steps(batches, "text"):
             data, start, end, words = _words(batch.column("text").cast(pa.string()))
             keys, back = np.unique(span_hashes(prefix_hashes(data), start, end), return_inverse=True)
             place, size = store.find(keys, "place", "size")
