@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundstage.llm.shared_files import SortedStore, shared_folder
-from soundstage.llm.text import prefix_hashes, span_hashes, steps, utf8
+from soundstage.llm.text import prefix_hashes, span_hashes, steps
 
 SPACE = "▁"
 #: Characters after which a word without a space is cut.
@@ -59,18 +59,28 @@ class PieceTable:
         """The score of a character spelt in bytes: worse than any piece."""
         return min(s for _, _, s in self.pieces) - 10
 
+    @property
+    def joined(self) -> np.ndarray:
+        """Which byte follows which inside some piece."""
+        out = np.zeros((256, 256), dtype=bool)
+        for _, piece, _ in self.pieces:
+            text = np.frombuffer(piece.replace(SPACE, " ").encode(), dtype=np.uint8)
+            out[text[:-1], text[1:]] = True
+        return out
+
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _words(column: pa.Array, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all texts, each after a space, the starts and ends of their words, and the len + 1 offsets of each text's words.
 
-    A word is a run of spaces with what follows up to the next space, cut after
-    LONGEST_WORD characters.  An empty text has no word.  U+2581 counts as a space.
+    A word ends where no piece reaches across, so cutting there costs nothing; a
+    longer one is cut after LONGEST_WORD characters.  An empty text has no word.
+    U+2581 counts as a space.
     """
     texts = [(" " + t.replace(SPACE, " ")).encode() if t else b"" for t in column.to_pylist()]
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
-    space = data == 32
-    begins = space & ~np.concatenate(([False], space[:-1]))[: len(data)]
+    begins = (data & 0xC0) != 0x80
+    begins[1:] &= ~joined[data[:-1], data[1:]]
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(data))[: len(start)]
@@ -87,33 +97,36 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def segment(words: DataFrame, table: PieceTable) -> DataFrame:
-    """The best pieces of each distinct `word` (spaces as U+2581): word and ids.
+    """The best pieces of each `word` (spaces as U+2581), by the word's own number `key`: key and ids.
 
-    A character that is in no piece appears as its negative code point.  Equal
-    scores go to the greater ids.
+    A character that is in no piece appears as its negative code point.  Of equal
+    scores the one with the longer last piece wins.
     """
     spark = words.sparkSession
     pieces = spark.createDataFrame([(p, i, s) for i, p, s in table.pieces], "piece string, id int, score double")
     longest = max(len(p) for _, p, _ in table.pieces)
     size = F.length("word")
-    parts = words.select("word", size.alias("size"), F.explode(F.sequence(F.lit(1), size)).alias("start"))
-    length = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("size") - F.col("start") + 1)))
-    parts = parts.select("word", "start", length.alias("length"))
-    parts = parts.select("word", "start", (F.col("start") + F.col("length") - 1).alias("end"), F.substring("word", F.col("start"), F.col("length")).alias("piece"))
-    # The piece table is a model's vocabulary: bounded whatever the texts.
-    edges = parts.join(F.broadcast(pieces), "piece").groupBy("word").agg(F.collect_list(F.struct("start", "end", "score", "id")).alias("edges"))
-    # A word without any piece has no edges but is spelt in bytes all the same.
-    edges = words.join(edges, "word", "left").withColumn("edges", F.coalesce("edges", F.array().cast(edges.schema["edges"].dataType)))
-
-    def extend(best, end):
-        step = lambda before, score, piece: F.struct((before["score"] + score).alias("score"), F.concat(before["ids"], F.array(piece)).alias("ids"))
-        known = F.transform(F.filter("edges", lambda e: e["end"] == end), lambda e: step(F.get(best, e["start"] - 1), e["score"], e["id"]))
-        spelt = step(F.get(best, end - 1), F.lit(table.unknown), -F.ascii(F.substring("word", end, F.lit(1))))
-        return F.concat(best, F.array(F.array_max(F.concat(known, F.array(spelt)))))
+    parts = words.select("key", "word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+    parts = parts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start")))).alias("length"))
+    parts = parts.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
+    # The piece table is a model's vocabulary: bounded whatever the texts.  Spark finds whole numbers faster than strings.
+    pieces = pieces.select(F.xxhash64("piece").alias("hash"), F.col("piece").alias("known"), "id", "score")
+    edges = parts.join(F.broadcast(pieces), F.xxhash64("piece") == F.col("hash"), "left").where("piece = known OR length = 1")
+    edge = F.struct(
+        (F.col("start") + F.col("length")).alias("end"), "start",
+        F.coalesce("score", F.lit(table.unknown)).alias("score"), F.coalesce("id", -F.ascii("piece")).alias("id"),
+    )
+    lattice = edges.groupBy("key").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+    def extend(best, edge):
+        before, known = F.get(best, edge["start"]), F.get(best, edge["end"])
+        score = before["score"] + edge["score"]
+        reached = F.array(F.struct(score.alias("score"), F.concat(before["ids"], F.array(edge["id"])).alias("ids")))
+        better = F.when(score > known["score"], F.concat(F.slice(best, F.lit(1), edge["end"]), reached)).otherwise(best)
+        return F.when(known.isNull(), F.concat(best, reached)).otherwise(better)
 
     nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    best = F.aggregate(F.sequence(F.lit(1), F.length("word")), nothing, extend, lambda best: F.element_at(best, -1)["ids"])
-    return edges.select("word", best.alias("ids"))
+    return lattice.select("key", F.aggregate("edges", nothing, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
 def _bytes_of(ids: np.ndarray, size: np.ndarray, byte_ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,22 +143,22 @@ def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
     spark: SparkSession = docs.sparkSession
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     store = SortedStore(shared_folder(spark, "pieces"), "words", buckets)
+    joined = table.joined
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
         for batch in steps(batches, "text"):
-            data, start, end, _ = _words(batch.column("text"))
+            data, start, end, _ = _words(batch.column("text"), joined)
             hashes, at = np.unique(span_hashes(prefix_hashes(data), start, end), return_index=True)
             new = ~np.isin(hashes, seen, assume_unique=True)
             seen = np.union1d(seen, hashes[new])[:1_000_000]  # the rest may come again; Spark drops repeats anyway
             raw = data.tobytes()
             words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)]
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())})
+            yield pa.RecordBatch.from_pydict({"key": hashes[new].view(np.int64), "word": pa.array(words, pa.string())})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(pa.array([w.replace(SPACE, " ") for w in batch.column("word").to_pylist()], pa.string()))
-            keys = span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])
+            keys = batch.column("key").to_numpy().view(np.uint64)
             size = np.diff(batch.column("ids").offsets.to_numpy()).astype(np.int64)
             ids, size = _bytes_of(batch.column("ids").flatten().to_numpy(), size, table.byte_ids)
             ends, bucket = np.cumsum(size), store.bucket(keys)
@@ -162,7 +175,8 @@ def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
         return pa.table({"words": [len(keys)]})
 
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text <> ''")
-    words = texts.mapInArrow(distinct, "word string").distinct()
+    # Dealt by key once; neither dropping repeats nor grouping edges moves words again.
+    words = texts.mapInArrow(distinct, "key long, word string").repartition("key").distinct()
     segment(words, table).mapInArrow(pack, "bucket long, keys binary, size binary, ids binary").groupBy("bucket").applyInArrow(write, "words long").agg(F.sum("words")).collect()
     return store
 
@@ -173,12 +187,12 @@ def encode(docs: DataFrame, table: PieceTable, column: str = "piece_ids") -> Dat
     An existing column of that name, in any case, is replaced.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() == column.lower()])
-    store = store_words(docs, table)
+    store, joined = store_words(docs, table), table.joined
     schema = docs.select("*", F.array().cast("array<int>").alias(column)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
-            data, start, end, words = _words(batch.column("text").cast(pa.string()))
+            data, start, end, words = _words(batch.column("text").cast(pa.string()), joined)
             keys, back = np.unique(span_hashes(prefix_hashes(data), start, end), return_inverse=True)
             place, size = store.find(keys, "place", "size")
             bucket = store.bucket(keys)

@@ -24,11 +24,11 @@ def test_words_get_their_best_pieces(spark):
     words = sorted({SPACE * r.randrange(3) + "".join(r.choice("abcxé") for _ in range(r.randrange(1, 8))) for _ in range(60)})
     score = {i: s for i, _, s in TABLE.pieces}
     text = {i: p for i, p, _ in TABLE.pieces}
-    rows = segment(spark.createDataFrame([(w,) for w in words], "word string"), TABLE).collect()
-    assert sorted(r.word for r in rows) == words
+    rows = segment(spark.createDataFrame(list(enumerate(words)), "key long, word string"), TABLE).collect()
+    assert sorted(r.key for r in rows) == list(range(len(words)))
     for row in rows:
-        assert "".join(text[i] if i > 0 else chr(-i) for i in row.ids) == row.word
-        assert abs(sum(score.get(i, TABLE.unknown) for i in row.ids) - best_score(row.word)) < 1e-9
+        assert "".join(text[i] if i > 0 else chr(-i) for i in row.ids) == words[row.key]
+        assert abs(sum(score.get(i, TABLE.unknown) for i in row.ids) - best_score(words[row.key])) < 1e-9
 
 
 def test_texts_survive_a_round_trip(spark):
