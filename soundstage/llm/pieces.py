@@ -131,11 +131,15 @@ def segment(words: DataFrame, table: PieceTable) -> DataFrame:
 
 def _bytes_of(ids: np.ndarray, size: np.ndarray, byte_ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Replace negative code points by the ids of their UTF-8 bytes."""
-    if not (ids < 0).any():
+    unknown = np.flatnonzero(ids < 0)
+    if not len(unknown):
         return ids, size
-    spelt = [[i] if i >= 0 else [byte_ids[b] for b in chr(-i).encode()] for i in ids.tolist()]
-    counts = np.array([len(s) for s in spelt])
-    return np.array([i for s in spelt for i in s], dtype=np.int32), np.add.reduceat(counts, np.cumsum(size) - size)
+    spelt = [[byte_ids[b] for b in chr(-i).encode()] for i in ids[unknown].tolist()]
+    counts = np.ones(len(ids), dtype=np.int64)
+    counts[unknown] = [len(s) for s in spelt]
+    out = np.repeat(ids, counts)
+    out[out < 0] = [i for s in spelt for i in s]
+    return out, np.add.reduceat(counts, np.cumsum(size) - size)
 
 
 def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
@@ -150,8 +154,11 @@ def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
         for batch in steps(batches, "text"):
             data, start, end, _ = _words(batch.column("text"), joined)
             hashes, at = np.unique(span_hashes(prefix_hashes(data), start, end), return_index=True)
-            new = ~np.isin(hashes, seen, assume_unique=True)
-            seen = np.union1d(seen, hashes[new])[:1_000_000]  # the rest may come again; Spark drops repeats anyway
+            place = np.searchsorted(seen, hashes)
+            new = np.append(seen, np.uint64(0))[place] != hashes
+            new |= place == len(seen)
+            if len(seen) < 1_000_000:  # the rest may come again; Spark drops repeats anyway
+                seen = np.insert(seen, place[new], hashes[new])
             raw = data.tobytes()
             words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)]
             yield pa.RecordBatch.from_pydict({"key": hashes[new].view(np.int64), "word": pa.array(words, pa.string())})
@@ -218,10 +225,19 @@ def decode(docs: DataFrame, table: PieceTable, column: str = "piece_ids", text:
     schema = docs.select("*", F.lit("").alias(text)).schema
     content = {i: p.replace(SPACE, " ").encode() for i, p, _ in table.pieces} | {i: bytes([b]) for b, i in enumerate(table.byte_ids)}
     content = [content.get(i, b"") for i in range(max(content) + 1)]
+    pool = np.frombuffer(b"".join(content), dtype=np.uint8)
+    length = np.array([len(c) for c in content])
+    place = np.cumsum(length) - length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 256) for b in batches for k in range(0, len(b), 256)):
-            texts = [b"".join([content[i] for i in ids or ()])[1:].decode("utf-8", "replace") for ids in batch.column(column).to_pylist()]
+            texts = []
+            for ids in batch.column(column):
+                ids = ids.values.to_numpy() if ids.is_valid else np.zeros(0, dtype=np.int32)
+                size = length[ids]
+                ends = np.cumsum(size)
+                take = np.arange(size.sum()) + np.repeat(place[ids] - (ends - size), size)
+                texts.append(pool[take].tobytes()[1:].decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
     return docs.mapInArrow(run, schema)
