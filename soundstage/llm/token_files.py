@@ -30,6 +30,10 @@ FILE_TOKENS = 4_000_000
 #: Distinct words that a worker remembers the ids of.
 CACHE = 800_000
 
+_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[list(b".,;:!?")] = True
+
 
 class WaveletMatrix:
     """A sequence of ids as bit planes with rank and select."""
@@ -126,9 +130,10 @@ def read_file(path: str) -> tuple[WaveletMatrix, list[int | None], list[int]]:
 
 
 class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space and so never joins words.
+    """Ids of texts by a tokenizer that drops white space and never joins letters to punctuation.
 
-    Every distinct word is encoded once and remembered.
+    Words are cut where ASCII letters meet a full stop, comma or the like.  Every
+    distinct part is encoded once and remembered.
     """
 
     def __init__(self, path: str):
@@ -141,7 +146,13 @@ class WordEncoder:
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids and how many belong to each."""
         data, offsets = utf8(column)
-        start, end, words = word_spans(data, offsets)
+        start, end, _ = word_spans(data, offsets)
+        letter, mark = _LETTER[data], _MARK[data]
+        meets = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        meets[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+        cuts = np.flatnonzero(meets) + 1
+        start, end = np.sort(np.concatenate((start, cuts))), np.sort(np.concatenate((end, cuts)))
+        words = np.searchsorted(start, offsets)
         hashes, first, back = np.unique(span_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True)
         keys = hashes.tolist()
         found = [self.known.get(k) for k in keys]
@@ -169,7 +180,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 1, file_tokens:
     """Encode every text, append `end_id`, and write the ids to files in ascending doc_id order.
 
     `tokenizer` is the path of a tokenizers file whose pre-tokenizer drops white
-    space.  Null texts count as empty.  Null doc_ids come first.  Returns the files
+    space and parts letters from punctuation.  Null texts count as empty.  Null doc_ids come first.  Returns the files
     as (part, number, path, n_tokens); ordered by part and number they hold all
     documents in order.
     """
