@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..functions import json as J
 from ..functions.time import epoch_ms_to_timestamp
-from ..plans.warehouse import Warehouse, load_time_now
+from ..plans.warehouse import LoadResult, Warehouse, load_time_now
 from ..session import read_table
 from ..sources import ingest as I
 
@@ -53,6 +53,44 @@ def ingest_song_files(spark: SparkSession, song_root: str, warehouse: Warehouse)
     return stage_song_documents(I.read_documents(spark, song_root), warehouse)
 
 
+class RejectedRecords(ValueError):
+    """A load was refused because its input holds records that don't fit."""
+
+    def __init__(self, count: int):
+        super().__init__(f"{count} records were rejected; see the table load_errors")
+        self.count = count
+
+
+def load_folders(
+    spark: SparkSession, log_root: str, song_root: str, warehouse: Warehouse, on_error: str = "fail"
+) -> LoadResult:
+    """Load the star from a folder of JSON Lines logs and a folder of song documents.
+
+    Nested folders are read too, and absent star tables are created.  Rejected
+    records always go to ``load_errors``.  With ``on_error="fail"`` any of them
+    raises ``RejectedRecords`` before a star table changes; with ``"skip"`` the
+    accepted records are loaded.
+    """
+    if on_error not in ("fail", "skip"):
+        raise ValueError("on_error is 'fail' or 'skip'")
+    warehouse.create_tables()
+    started = load_time_now()
+    events = I.check_event_lines(I.read_text_files(spark, log_root))
+    songs = I.check_song_documents(I.read_documents(spark, song_root))
+    rejected = 0
+    for checked, table in ((events, "staging_events"), (songs, "staging_songs")):
+        bad = checked.records.where(F.col("_status") == I.STATUS_REJECTED).count()
+        if bad:
+            warehouse.record_errors(checked.errors(table, started))
+        rejected += bad
+    if rejected and on_error == "fail":
+        raise RejectedRecords(rejected)
+    staged = events.staged.drop("file_path", "line_no"), songs.staged.drop("path")
+    result = warehouse.load(*staged, materialize_inputs=False)
+    result.rejected = rejected
+    return result
+
+
 def accepted_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Songs accepted from the ``song_docs`` delivery (path dropped)."""
     checked = I.check_song_documents(read_table(spark, folder, "song_docs").select("path", "body"))

@@ -73,6 +73,18 @@ def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def session_song_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays of each catalog song in each logged session, with the session's
+    total plays and distinct songs: what a similarity job needs instead of pairs."""
+    facts = star_jobs.fact_songplays(spark, folder).where("session_id IS NOT NULL AND song_id IS NOT NULL")
+    plays = facts.groupBy("session_id", "song_id").agg(F.count("*").alias("plays"))
+    session = Window.partitionBy("session_id")
+    return plays.select(
+        "session_id", "song_id", "plays",
+        F.sum("plays").over(session).alias("session_plays"), F.count("*").over(session).alias("session_songs"),
+    )
+
+
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most played catalog songs in the fact table."""
     facts = star_jobs.fact_songplays(spark, folder).where(F.col("song_id").isNotNull())
@@ -412,6 +424,13 @@ FROM ({_EVENTS_SQL}) WHERE ts IS NOT NULL AND userId <> '' GROUP BY userId
 
 _FACTS_SQL = f"SELECT * FROM ({star_jobs.FACT_SONGPLAYS_SQL})"
 
+SESSION_SONG_COUNTS_SQL = f"""
+WITH g AS (SELECT session_id, song_id, count(*) AS plays FROM ({_FACTS_SQL})
+           WHERE session_id IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL),
+     s AS (SELECT session_id, CAST(sum(plays) AS BIGINT) AS session_plays, count(*) AS session_songs FROM g GROUP BY 1)
+SELECT session_id, song_id, plays, session_plays, session_songs FROM g JOIN s USING (session_id)
+"""
+
 TOP_SONGS_SQL = f"""
 WITH g AS (SELECT song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
            FROM ({_FACTS_SQL}) WHERE song_id IS NOT NULL GROUP BY song_id)

@@ -26,7 +26,7 @@ from .. import schemas as S
 from ..functions.time import epoch_ms_to_timestamp
 from ..operators.keys import with_surrogate_key
 from ..operators.setops import new_rows
-from ..session import materialize, scratch_path
+from ..session import materialize, scratch_path, stored
 from . import star
 
 
@@ -34,6 +34,7 @@ from . import star
 class LoadResult:
     rows_added: dict[str, int] = field(default_factory=dict)
     added: dict[str, DataFrame] = field(default_factory=dict)
+    rejected: int = 0
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Rows added per table, as a small DataFrame."""
@@ -127,13 +128,13 @@ class Warehouse:
     ) -> LoadResult:
         """Append the new rows of one load to ``tables`` (in load order).
 
-        Staging is materialised once in the shared checkpoint folder (unless
+        Staging is stored once as Parquet in the shared checkpoint folder (unless
         the caller passes ``materialize_inputs=False`` for inputs that already
         are) and registered as the session views ``staging_events`` and
         ``staging_songs``.
         """
-        events = materialize(staged_events) if materialize_inputs else staged_events
-        songs = materialize(staged_songs) if materialize_inputs else staged_songs
+        events = stored(staged_events, "staging-events") if materialize_inputs else staged_events
+        songs = stored(staged_songs, "staging-songs") if materialize_inputs else staged_songs
         events.createOrReplaceTempView("staging_events")
         songs.createOrReplaceTempView("staging_songs")
         result = LoadResult()
@@ -141,29 +142,31 @@ class Warehouse:
             if name not in tables:
                 continue
             if name == "songs":
-                added = self._append_new(star.build_songs(songs), name)
+                added, n = self._append_new(star.build_songs(songs), name)
             elif name == "songplays":
-                added = self._append_facts(star.build_songplays(events, songs), _start_time_bounds(events))
+                added, n = self._append_facts(star.build_songplays(events, songs), _start_time_bounds(events))
             elif name == "users":
-                added = self._append_new(star.build_users(events), name)
+                added, n = self._append_new(star.build_users(events), name)
             elif name == "artists":
-                added = self._append_new(star.build_artists(songs), name)
+                added, n = self._append_new(star.build_artists(songs), name)
             else:
-                added = self._append_times()
+                added, n = self._append_times()
             result.added[name] = added
-            result.rows_added[name] = added.count()
+            result.rows_added[name] = n
         return result
 
-    def _append_new(self, candidates: DataFrame, name: str) -> DataFrame:
+    def _append_new(self, candidates: DataFrame, name: str, **prune) -> tuple[DataFrame, int]:
+        """Append the rows that the table lacks; returns them and their number."""
         cols = [c for c, _ in S.STAR_TABLES[name]]
-        added = materialize(new_rows(candidates.select(*cols), self.table(name)))
-        if added.count():
+        added = materialize(new_rows(candidates.select(*cols), self.table(name), **prune))
+        n = added.count()
+        if n:
             self.append(added, name)
-        return added
+        return added, n
 
     _TIMES_MARK = "soundstage.times_cover_songplay_id"
 
-    def _append_times(self) -> DataFrame:
+    def _append_times(self) -> tuple[DataFrame, int]:
         """Calendar rows for stored facts whose start time ``times`` may lack.
 
         ``times`` records the highest ``songplay_id`` whose start time it
@@ -177,9 +180,11 @@ class Warehouse:
         top = self._max_fact_id(at_least=covered + 1)
         if top is None or top <= covered:
             cols = ", ".join(f"`{c}` {t}" for c, t in S.STAR_TABLES["times"])
-            return self.spark.createDataFrame([], cols)
+            return self.spark.createDataFrame([], cols), 0
         fresh = facts.where(F.col("songplay_id").between(covered + 1, top))
-        added = self._append_new(star.build_times(fresh), "times")
+        # Only stored times within the new facts' range can equal one of theirs.
+        bounds = fresh.agg(F.min("start_time").cast("string"), F.max("start_time").cast("string")).first()
+        added = self._append_new(star.build_times(fresh), "times", prune_col="start_time", bounds=tuple(bounds))
         self._set_property("times", self._TIMES_MARK, top)
         return added
 
@@ -204,17 +209,17 @@ class Warehouse:
             top = self.table("songplays").agg(F.max("songplay_id")).first()[0]
         return top
 
-    def _append_facts(self, candidates: DataFrame, bounds: tuple) -> DataFrame:
-        stored = self.table("songplays")
+    def _append_facts(self, candidates: DataFrame, bounds: tuple) -> tuple[DataFrame, int]:
         cands = candidates.select(*star.PAYLOAD)
-        added = materialize(new_rows(cands, stored, prune_col="start_time", bounds=bounds))
-        if added.isEmpty():
-            return added
+        added = materialize(new_rows(cands, self.table("songplays"), prune_col="start_time", bounds=bounds))
+        n = added.count()
+        if not n:
+            return added, 0
         top = self._max_fact_id()
         start = 0 if top is None else top + 1
         self.append(with_surrogate_key(added, "songplay_id", start, materialized=True), "songplays")
         self._set_property("songplays", self._ID_MARK, start)
-        return added
+        return added, n
 
 
 def _start_time_bounds(events: DataFrame) -> tuple:

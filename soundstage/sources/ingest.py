@@ -15,14 +15,14 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..functions import json as J
 from ..functions.coerce import coerce, rejection, typed_value
-from ..session import materialize
+from ..session import materialize, stored
 
 STATUS_BLANK = "blank"
 STATUS_ACCEPTED = "accepted"
@@ -35,14 +35,36 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root`` (nested folders included).
 
     Columns: ``file_path`` relative to ``root``, ``line_no`` from 1 and
-    ``line``.  Each file is read whole by one task, which keeps its line
-    numbers exact; a final line break does not make an extra line.
+    ``line``.  A large file is read in splits by several tasks; a final line
+    break does not make an extra line.
     """
-    files = read_documents(spark, root, path_col="file_path", text_col="text")
-    text = F.regexp_replace(F.col("text"), r"\n\z", "")
-    return files.select(
-        "file_path", F.posexplode(F.split(text, "\n")).alias("pos", "line")
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    return number_lines(lines.select(*line_source(root)))
+
+
+def line_source(root: str) -> tuple[Column, Column, Column]:
+    """``file_path``, ``block`` (where the split that holds a line starts) and
+    ``line`` of text read line by line from under ``root``."""
+    return (
+        relative_path(source_file(), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, given ``line_source`` columns.
+
+    The lines of one split stand together and in order, so a line's number is
+    its distance from the split's first line plus the lines in earlier splits.
+    Only one row for each split is gathered to add those up.
+    """
+    fixed = stored(lines.withColumn("at", F.monotonically_increasing_id()), "lines")
+    splits = fixed.groupBy("file_path", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    line_no = (F.col("before") + F.col("at") - F.col("first") + 1).cast("int").alias("line_no")
+    return fixed.join(splits, ["file_path", "block"]).select("file_path", line_no, "line")
 
 
 def read_documents(

@@ -31,6 +31,7 @@ CASES = {
     "user_dimension_history": (reports.user_dimension_history, reports.USER_DIMENSION_HISTORY_SQL),
     "top_artists": (reports.top_artists, reports.TOP_ARTISTS_SQL),
     "plays_by_region": (reports.plays_by_region, reports.PLAYS_BY_REGION_SQL),
+    "session_song_counts": (reports.session_song_counts, reports.SESSION_SONG_COUNTS_SQL),
     "plays_by_hour": (reports.plays_by_hour, reports.PLAYS_BY_HOUR_SQL),
     "match_rate_by_day": (quality.match_rate_by_day, quality.MATCH_RATE_BY_DAY_SQL),
     "unmatched_titles": (quality.unmatched_titles, quality.UNMATCHED_TITLES_SQL),
