@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
 Only distinct words are segmented.  Every short substring of a word is joined to
-the piece table; the matches are the edges of the word's lattice, and a fold over
-its positions keeps the best way to reach each.  The words' pieces are stored as
-sorted arrays in the shared folder, which workers map into memory to encode texts.
+the piece table; the matches are the edges of the word's lattice.  If the model was
+built by merging, a word's neighbouring pieces are merged, the best pair first, while
+the lattice has an edge over both; otherwise a fold over its positions keeps the best
+way to reach each.  The words' pieces are stored as sorted arrays in the shared
+folder, which workers map into memory to encode texts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,22 +24,26 @@ from soundstage.llm.text import prefix_hashes, span_hashes, steps
 SPACE = "▁"
 #: Characters after which a word without a space is cut.
 LONGEST_WORD = 48
+#: Edges of lattices that are merged at once.
+EDGES = 1 << 19
+#: Stands for no piece.
+_NONE = np.iinfo(np.int32).min
 
 
 @dataclass
 class PieceTable:
-    """The pieces of a model: id, text and score; and the ids of single bytes."""
+    """The pieces of a model: id, text and score; the ids of single bytes; and whether scores rank merges."""
 
     pieces: list[tuple[int, str, float]]
     byte_ids: list[int]
+    merges: bool = False
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
         """Read a SentencePiece model file with byte fallback.
 
-        A model that was built by merging has the order of its merges in place of
-        scores.  A piece's log probability then follows from that rank by Zipf's
-        law, so that fewer and more frequent pieces win.
+        A model that was built by merging has the order of its merges, as whole
+        numbers, in place of log probabilities.
         """
         from sentencepiece import SentencePieceProcessor
 
@@ -49,10 +54,7 @@ class PieceTable:
         scores = [model.get_score(i) for i in plain]
         if len(byte_ids) != 256:
             raise ValueError("the model has no byte fallback")
-        if all(s == int(s) for s in scores):
-            total = sum(1 / (k + 10) for k in range(len(plain)))
-            scores = [-math.log((k + 10) * total) for k in range(len(plain))]
-        return cls([(i, model.id_to_piece(i), s) for i, s in zip(plain, scores, strict=True)], byte_ids)
+        return cls([(i, model.id_to_piece(i), s) for i, s in zip(plain, scores, strict=True)], byte_ids, all(s == int(s) for s in scores))
 
     @property
     def unknown(self) -> float:
@@ -96,14 +98,83 @@ def _words(column: pa.Array, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return data, start, end, np.searchsorted(start, offsets)
 
 
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of batches sorted by key, about EDGES rows at once, with all rows of a key together."""
+    held, size, enough = [], 0, EDGES
+    for batch in batches:
+        held.append([c.to_numpy() for c in batch.columns])
+        size += len(batch)
+        if size >= enough:
+            columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
+            if last:
+                yield [c[:last] for c in columns]
+            held, size = [[c[last:] for c in columns]], size - last
+            enough = max(EDGES, 2 * size)
+    if size:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
+
+def _merge(known: np.ndarray, size: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where pieces begin after merging, in words of `size` characters that follow each other.
+
+    `known` has the piece that begins at a character (row) and has a length (column).
+    In each step every word merges its pair of least rank, the first of equal ones.
+    """
+    ends = np.cumsum(size)
+    word = np.repeat(np.arange(len(size)), size)
+    begins = np.ones(len(word), dtype=bool)
+    at = np.arange(len(word))
+    while len(at) > 1:
+        pair = np.flatnonzero(word[at[:-1]] == word[at[1:]])
+        end = np.minimum(np.append(at, (len(word), len(word)))[pair + 2], ends[word[at[pair]]])
+        length = end - at[pair]
+        short = length < known.shape[1]
+        pair, piece = pair[short], known[at[pair[short]], length[short]]
+        pair, piece = pair[piece != _NONE], piece[piece != _NONE]
+        if not len(pair):
+            break
+        own = word[at[pair]]
+        first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+        best = np.minimum.reduceat(rank[piece] * len(at) + pair, first) % len(at)
+        begins[at[best + 1]] = False
+        active = np.zeros(len(size), dtype=bool)
+        active[own] = True
+        at = at[active[word[at]] & begins[at]]
+    return begins
+
+
+def _merged(edges: DataFrame, table: PieceTable, longest: int) -> DataFrame:
+    """Each word's pieces by merging, from the edges of its lattice: key and ids."""
+    rank = np.zeros(max(i for i, _, _ in table.pieces) + 1, dtype=np.int64)
+    rank[[i for i, _, _ in table.pieces]] = np.unique([-s for _, _, s in table.pieces], return_inverse=True)[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, start, length, piece in _whole_words(batches):
+            first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+            size = np.add.reduceat((length == 1).astype(np.int64), first)
+            place = np.repeat(np.cumsum(size) - size, np.diff(np.append(first, len(key)))) + start
+            known = np.full((size.sum(), longest + 1), _NONE, dtype=np.int32)
+            known[place, length] = piece
+            begins = np.flatnonzero(_merge(known, size, rank))
+            ids = known[begins, np.diff(np.append(begins, len(known)))]
+            offsets = np.searchsorted(begins, np.concatenate(([0], np.cumsum(size)))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], names=["key", "ids"])
+
+    return edges.select("key", "start", "length", "id").sortWithinPartitions("key").mapInArrow(run, "key long, ids array<int>")
+
+
 def segment(words: DataFrame, table: PieceTable) -> DataFrame:
-    """The best pieces of each `word` (spaces as U+2581), by the word's own number `key`: key and ids.
+    """The pieces of each `word` (spaces as U+2581), by the word's own number `key`: key and ids.
 
-    A character that is in no piece appears as its negative code point.  Of equal
-    scores the one with the longer last piece wins.
+    A character that is in no piece appears as its negative code point.  Without
+    merges, the way with the best sum of scores wins, and of equal ones that with the
+    longer last piece.  All rows of a key must be in one partition.
     """
     spark = words.sparkSession
-    pieces = spark.createDataFrame([(p, i, s) for i, p, s in table.pieces], "piece string, id int, score double")
+    # NUL has no negative code point, so it is spelt here.
+    pieces = [(p, i, s) for i, p, s in table.pieces] + [("\0", table.byte_ids[0], table.unknown)]
+    pieces = spark.createDataFrame(pieces, "piece string, id int, score double")
     longest = max(len(p) for _, p, _ in table.pieces)
     size = F.length("word")
     parts = words.select("key", "word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
@@ -112,6 +183,8 @@ def segment(words: DataFrame, table: PieceTable) -> DataFrame:
     # The piece table is a model's vocabulary: bounded whatever the texts.  Spark finds whole numbers faster than strings.
     pieces = pieces.select(F.xxhash64("piece").alias("hash"), F.col("piece").alias("known"), "id", "score")
     edges = parts.join(F.broadcast(pieces), F.xxhash64("piece") == F.col("hash"), "left").where("piece = known OR length = 1")
+    if table.merges:
+        return _merged(edges.withColumn("id", F.coalesce("id", -F.ascii("piece"))), table, longest)
     edge = F.struct(
         (F.col("start") + F.col("length")).alias("end"), "start",
         F.coalesce("score", F.lit(table.unknown)).alias("score"), F.coalesce("id", -F.ascii("piece")).alias("id"),

@@ -1,9 +1,12 @@
-"""Segmentation is the best of all ways, and decoding gives the text back."""
+"""Segmentation is the best of all ways or the library's merges, and decoding gives the text back."""
 
 from __future__ import annotations
 
+import io
 import random
 
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
 from soundstage.llm.pieces import LONGEST_WORD, SPACE, PieceTable, decode, encode, segment
 
 PIECES = ["▁", "a", "b", "c", "ab", "bc", "▁a", "abc", "▁▁", "ca", "é"]
@@ -37,3 +40,21 @@ def test_texts_survive_a_round_trip(spark):
     rows = decode(encode(docs, TABLE), TABLE).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [t or "" for t in texts]
     assert encode(docs.limit(0), TABLE).count() == 0
+
+
+def test_merged_pieces_are_those_of_the_library(spark, tmp_path):
+    # The words are made up for the test.
+    r = random.Random(8)
+    stems = ["".join(r.choice("aeinorst") for _ in range(r.randrange(2, 7))) for _ in range(300)]
+    texts = [" ".join(r.choice(stems) + r.choice(["", "s", "ing", ", ", "\n"]) for _ in range(40)) for _ in range(200)]
+    model = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(texts), model_writer=model, model_type="bpe", vocab_size=700, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
+    )
+    path = tmp_path / "merges.model"
+    path.write_bytes(model.getvalue())
+    texts += ["", "  thin  ", "a\0b", "é日本 x", "tins\u2581tin", "\r\n\t"]
+    rows = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PieceTable.load(str(path))).collect()
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert {row.doc_id: row.piece_ids for row in rows} == dict(enumerate(expected))
