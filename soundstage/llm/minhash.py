@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from soundstage.llm.graph import components
 from soundstage.llm.text import mix, steps, word_hashes
-from soundstage.session import materialize
+from soundstage.session import materialize, stored
 
 #: Hash functions, and how many of their values make up a band.
 HASHES, ROWS = 128, 8
@@ -194,6 +194,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with the columns of `docs`."""
-    dropped = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """One row of each group of near-duplicates, the one with the smallest doc_id, with the columns of `docs`.
+
+    Rows are compared by their texts alone, so of copies that share a doc_id or have
+    none one stays as well; a row without a doc_id only if no other has one.
+    """
+    # Stored once, as rows could get other numbers when they are computed again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -11,9 +11,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from soundstage.llm import fingerprints, graph, minhash, mixing, neighbours, ngram, quality, toxicity
+from soundstage.llm import fingerprints, graph, minhash, mixing, neighbours, ngram, quality, suffix_dedup, toxicity
 
 WORDS = ["river", "stone", "window", "garden", "table", "morning", "paper", "silver", "letter", "forest", "of", "the", "and", "in"]
 DOCS = "doc_id long, text string, source string"
@@ -149,6 +150,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     assert all(row.n_shingles == len(sets[row.doc_id]) and row.kept == (expected[row.doc_id] == row.doc_id) for row in rows)
 
 
+def test_one_copy_of_a_repeated_row_outlives_deduplication(spark):
+    r = random.Random(9)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(90)) for _ in range(5)]
+    same, nameless, both, alone, other = texts
+    rows = [(1, same)] * 3 + [(None, nameless)] * 3 + [(None, both), (8, both), (7, both)] + [(5, alone), (5, other), (6, None), (6, None)]
+    kept = minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = [(1, same), (None, nameless), (7, both), (5, alone), (5, other), (6, None), (6, None)]
+    assert sorted(map(str, kept.collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in left)
+    cut = suffix_dedup.remove_repeats(kept).where("text <> ''").collect()
+    assert sorted(row.text for row in cut) == sorted(texts)
+
+
 def test_word_model_learns_which_words_follow(spark):
     r = random.Random(7)
     ordered = lambda: " ".join(w for _ in range(12) for w in r.choice([("red", "Fox"), ("blue", "bird"), ("old", "tree")]))
