@@ -1,9 +1,10 @@
 """A word model with interpolated modified Kneser-Ney smoothing.
 
-Tasks count words and pairs of neighbouring words as 64-bit hashes; Spark shuffles
-the counts by hash range and merges them into sorted arrays in the shared folder.
-Workers map these files into memory to score text.  The order is two: a word's
-probability depends on the one before it.
+Tasks count words and sequences of three words as 64-bit hashes; Spark shuffles the
+counts by hash range and merges them into sorted arrays in the shared folder.
+Workers map these files into memory to score text.  The order is three: a word's
+probability depends on the two before it.  Shorter sequences count by how many
+different words they follow, so that a word seen in many places is likely in new ones.
 """
 
 from __future__ import annotations
@@ -24,23 +25,32 @@ from soundstage.session import materialize
 END, START = np.uint64(0xE1D0000000000001), np.uint64(0x57A2700000000001)
 #: Tokens that a task counts before it passes the counts on.
 CHUNK = 3_000_000
+#: What is known of the words after a context: how many there are, and how many different ones came once, twice and more often.
+STATS = ("total", "one", "two", "more")
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' tokens, each one's predecessor, and the index of each text's first token."""
+def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' tokens, each one's predecessor, a hash of its two predecessors, and the index of each text's first token."""
     words, offsets = word_hashes(column)
     right = np.insert(words, offsets[1:], END)
     first = offsets[:-1] + np.arange(len(column))
     left = np.concatenate(([START], right[:-1]))[: len(right)]
     left[first] = START
-    return right, left, first
+    farther = np.concatenate(([START], left[:-1]))[: len(left)]
+    farther[first] = START
+    return right, left, _pair(farther, left), first
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * _STEP + right)
 
 
+def _small(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys, sorted, where one of each stands, and the sum of each column."""
     order = np.argsort(keys)
@@ -51,9 +61,16 @@ def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
 
 @dataclass
 class KneserNey:
-    """A fitted model: its files and what is global."""
+    """A fitted model: its files and what is global.
+
+    `histories` has the pairs of words that a third one follows.  Those that end in a
+    frequent word have their followers in many buckets and stand in `spread_histories`.
+    """
 
     words: SortedStore
+    triples: SortedStore
+    histories: SortedStore
+    spread_histories: SortedStore
     pairs: SortedStore
     contexts: SortedStore
     before: SortedStore
@@ -61,6 +78,7 @@ class KneserNey:
     tokens: int
     distinct: int
     pair_types: int
+    triple_discounts: tuple[float, float, float]
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     word_rest: float
@@ -71,7 +89,7 @@ class KneserNey:
 
     def score(self, column: pa.Array) -> tuple[np.ndarray, ...]:
         """For each text: tokens, tokens known from training, unigram and model log10 probability."""
-        right, left, first = tokens(column)
+        right, left, history, first = tokens(column)
         word, back = np.unique(right, return_inverse=True)
         (count,), (types,) = self.words.find(word, "count"), self.before.find(word, "count")
         base = np.log10((count + 1) / (self.tokens + self.distinct + 1))
@@ -85,16 +103,27 @@ class KneserNey:
         total = stats[0]
         rest = np.where(total > 0, np.array(self.pair_discounts) @ stats[1:] / np.maximum(total, 1), 1.0)
 
-        bucket, pair = self.place(left, right), _pair(left, right)
-        order = np.lexsort((pair, bucket))
-        (seen,) = self.pairs.find(pair[order], "count", bucket=bucket[order])
-        pair_count = np.empty(len(pair), dtype=np.int64)
-        pair_count[order] = seen
-        p = _discounted(pair_count, self.pair_discounts) / np.maximum(total, 1)[context_back] + rest[context_back] * plain[back]
+        bucket = self.place(left, right)
+        (count_of_pair,) = _find(self.pairs, _pair(left, right), bucket, "count")
+        p = _discounted(count_of_pair, self.pair_discounts) / np.maximum(total, 1)[context_back] + rest[context_back] * plain[back]
+
+        (count_of_triple,) = _find(self.triples, _pair(history, right), bucket, "count")
+        stats = _find(self.histories, history, self.histories.bucket(left), *STATS) + _find(self.spread_histories, history, self.spread_histories.bucket(history), *STATS)
+        total = np.maximum(stats[0], 1)
+        rest = np.where(stats[0] > 0, np.array(self.triple_discounts) @ stats[1:] / total, 1.0)
+        p = _discounted(count_of_triple, self.triple_discounts) / total + rest * p
         n = np.diff(np.append(first, len(right)))
         return n, np.add.reduceat((count > 0).astype(np.int64)[back], first), np.add.reduceat(base[back], first), np.add.reduceat(np.log10(p), first)
 
 
+def _find(store: SortedStore, keys: np.ndarray, bucket: np.ndarray, *columns: str) -> np.ndarray:
+    """The numbers that each column holds for keys in any order."""
+    order = np.lexsort((keys, bucket))
+    out = np.empty((len(columns), len(keys)), dtype=np.int64)
+    out[:, order] = store.find(keys[order], *columns, bucket=bucket[order])
+    return out
+
+
 def _discounted(count: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
     return np.where(count > 0, count - np.array((0.0, *discounts))[np.minimum(count, 3)], 0.0)
 
@@ -132,13 +161,14 @@ def fit(docs: DataFrame) -> KneserNey:
     spark = docs.sparkSession
     folder = shared_folder(spark, "ngrams")
     buckets = max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    words, pairs, contexts, before = (SortedStore(folder, name, buckets) for name in ("words", "pairs", "contexts", "before"))
+    names = ("words", "triples", "histories", "spread_histories", "pairs", "contexts", "before")
+    words, triples, histories, spread_histories, pairs, contexts, before = (SortedStore(folder, name, buckets) for name in names)
     texts = docs.select(F.col("text").cast("string").alias("text"))
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         held, size = [], 0
         for batch in steps(batches, "text"):
-            held.append(tokens(batch.column("text"))[:2])
+            held.append(tokens(batch.column("text"))[:3])
             size += len(held[-1][0])
             if size >= CHUNK:
                 yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
@@ -147,7 +177,7 @@ def fit(docs: DataFrame) -> KneserNey:
             yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for right, _ in chunks(batches):
+        for right, _, _ in chunks(batches):
             keys, count = np.unique(right, return_counts=True)
             yield pa.RecordBatch.from_pylist(list(_packed(words.bucket(keys), buckets, keys=keys, count=count)))
 
@@ -164,37 +194,64 @@ def fit(docs: DataFrame) -> KneserNey:
     frequent = {k % (1 << 64) for r in merged for k, n in zip(r.top, r.top_count, strict=True) if n * 4 * buckets > total} | {int(START)}
     spread = np.array(sorted(frequent), dtype=np.uint64)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for right, left in chunks(batches):
-            _, at, count = _sums(_pair(left, right), np.ones(len(right), dtype=np.int32))
-            order = at[np.argsort(left[at], kind="stable")]  # repeated words side by side compress well
-            size = np.zeros(len(right), dtype=np.int32)
-            size[at] = count
-            yield pa.RecordBatch.from_pylist(list(_packed(_place(contexts, spread, left[order], right[order]), buckets, left=left[order], right=right[order], count=size[order])))
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for right, left, history in chunks(batches):
+            _, at, count = _sums(_pair(history, right), np.ones(len(right), dtype=np.int32))
+            order = np.lexsort((history[at], left[at]))  # repeated words side by side compress well
+            at, count = at[order], count[order].astype(np.int32)
+            yield pa.RecordBatch.from_pylist(list(_packed(_place(contexts, spread, left[at], right[at]), buckets, history=history[at], left=left[at], right=right[at], count=count)))
 
     schema = "bucket long, total long, one long, two long, more long, four long, keys binary, count binary, kind string"
 
-    def merge_pairs(table: pa.Table) -> pa.Table:
+    def stats_of(context: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+        context, _, *stats = _sums(context, count, *((count == k).astype(np.int64) for k in (1, 2)), (count > 2).astype(np.int64))
+        return context, stats
+
+    def sizes(kind: str, count: np.ndarray) -> dict:
+        return {"kind": kind, "bucket": len(count)} | {name: int((count == k).sum()) for k, name in enumerate(("one", "two", "more", "four"), 1)}
+
+    def merge_triples(table: pa.Table) -> pa.Table:
         b = table.column("bucket")[0].as_py()
-        left, right = _joined(table, "left", np.uint64), _joined(table, "right", np.uint64)
-        keys, at, count = _sums(_pair(left, right), _joined(table, "count", np.int32).astype(np.int64))
-        pairs.write(b, keys, count=count.astype(np.int32) if count.max() < 1 << 31 else count)
+        history, left, right = (_joined(table, name, np.uint64) for name in ("history", "left", "right"))
+        keys, at, count = _sums(_pair(history, right), _joined(table, "count", np.int32).astype(np.int64))
+        triples.write(b, keys, count=_small(count))
+        history, left, right = history[at], left[at], right[at]
+        rows = [sizes("triples", count)]
+        often = np.isin(left, spread)
+        context, stats = stats_of(history[~often], count[~often])
+        histories.write(b, context, **{name: _small(x) for name, x in zip(STATS, stats, strict=True)})
+        context, stats = stats_of(history[often], count[often])
+        packed = _packed(spread_histories.bucket(context), buckets, keys=context, count=_small(np.stack(stats, axis=1)))
+        rows += [{"kind": "history"} | r for r in packed]
+
+        # Nothing but the start comes before a text's first word, so there every occurrence counts.
+        keys, at, count = _sums(_pair(left, right), np.where(left == START, count, 1))
+        pairs.write(b, keys, count=_small(count))
         left, right = left[at], right[at]
-        context, _, *stats = _sums(left, count, *((count == k).astype(np.int64) for k in (1, 2)), (count > 2).astype(np.int64))
+        context, stats = stats_of(left, count)
         often = np.isin(context, spread)
-        contexts.write(b, context[~often], **{name: s[~often] for name, s in zip(("total", "one", "two", "more"), stats, strict=True)})
-        rows = [{"kind": "context", "bucket": int(c)} | dict(zip(("total", "one", "two", "more"), map(int, s), strict=True)) for c, *s in zip(context[often].view(np.int64), *(s[often] for s in stats), strict=True)]
-        rows.append({"kind": "counts", "bucket": len(keys)} | {name: int((count == k).sum()) for k, name in enumerate(("one", "two", "more", "four"), 1)})
+        contexts.write(b, context[~often], **{name: s[~often] for name, s in zip(STATS, stats, strict=True)})
+        rows += [{"kind": "context", "bucket": int(c)} | dict(zip(STATS, map(int, s), strict=True)) for c, *s in zip(context[often].view(np.int64), *(s[often] for s in stats), strict=True)]
+        rows.append(sizes("pairs", count))
         follow, types = np.unique(right, return_counts=True)
         rows += [{"kind": "before"} | r for r in _packed(before.bucket(follow), buckets, keys=follow, count=types.astype(np.int32))]
         names = [c.split()[0] for c in schema.split(", ")]
         kinds = [pa.int64()] * 6 + [pa.binary()] * 2 + [pa.string()]
         return pa.table([pa.array([r.get(n) for r in rows], k) for n, k in zip(names, kinds, strict=True)], names=names)
 
-    counted = texts.mapInArrow(count_pairs, "bucket long, left binary, right binary, count binary")
-    counted = materialize(counted.groupBy("bucket").applyInArrow(merge_pairs, schema))
-    often = counted.where("kind = 'context'").groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("total", "one", "two", "more")]).collect()
-    pair_counts = counted.where("kind = 'counts'").agg(*[F.sum(c) for c in ("bucket", "one", "two", "more", "four")]).first()
+    counted = texts.mapInArrow(count_triples, "bucket long, history binary, left binary, right binary, count binary")
+    counted = materialize(counted.groupBy("bucket").applyInArrow(merge_triples, schema))
+    often = counted.where("kind = 'context'").groupBy("bucket").agg(*[F.sum(c).alias(c) for c in STATS]).collect()
+    triple_counts, pair_counts = (counted.where(F.col("kind") == kind).agg(*[F.sum(c) for c in ("bucket", "one", "two", "more", "four")]).first() for kind in ("triples", "pairs"))
+
+    def merge_histories(table: pa.Table) -> pa.Table:
+        # The bytes for each key tell which type a part's counts have.
+        parts = [np.frombuffer(c, f"u{2 * len(c) // len(k)}").reshape(-1, len(STATS)) for k, c in zip(table.column("keys").to_pylist(), table.column("count").to_pylist(), strict=True)]
+        keys, _, *stats = _sums(_joined(table, "keys", np.uint64), *np.concatenate(parts).astype(np.int64).T)
+        spread_histories.write(table.column("bucket")[0].as_py(), keys, **{name: _small(x) for name, x in zip(STATS, stats, strict=True)})
+        return pa.table({"histories": [len(keys)]})
+
+    counted.where("kind = 'history'").select("bucket", "keys", "count").groupBy("bucket").applyInArrow(merge_histories, "histories long").agg(F.sum("histories")).collect()
 
     def merge_before(table: pa.Table) -> pa.Table:
         keys, _, count = _sums(_joined(table, "keys", np.uint64), _joined(table, "count", np.int32).astype(np.int64))
@@ -207,8 +264,8 @@ def fit(docs: DataFrame) -> KneserNey:
     pair_types = pair_counts[0] or 0
     held_back = word_discounts[0] * (types[0] or 0) + word_discounts[1] * (types[1] or 0) + word_discounts[2] * ((types[4] or 0) - (types[0] or 0) - (types[1] or 0))
     return KneserNey(
-        words, pairs, contexts, before, {r.bucket % (1 << 64): (r.total, r.one, r.two, r.more) for r in often}, total, distinct, pair_types,
-        _discounts([n or 0 for n in pair_counts[1:]]), word_discounts, held_back / pair_types if pair_types else 1.0,
+        words, triples, histories, spread_histories, pairs, contexts, before, {r.bucket % (1 << 64): (r.total, r.one, r.two, r.more) for r in often}, total, distinct, pair_types,
+        _discounts([n or 0 for n in triple_counts[1:]]), _discounts([n or 0 for n in pair_counts[1:]]), word_discounts, held_back / pair_types if pair_types else 1.0,
     )
 
 

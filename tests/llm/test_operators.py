@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -174,3 +175,41 @@ def test_word_model_learns_which_words_follow(spark):
     likely, unlikely, unknown = model.score(pa.array(["Red fox", "red bird", "red xyz"]))[3]
     assert likely > max(unlikely, unknown) + 3  # a thousand times
     assert min(unlikely, unknown) > -20
+
+
+def test_word_model_looks_two_words_back(spark):
+    r = random.Random(10)
+    phrases = ["red fox ran", "blue fox slept", "old tree fell", "red tree grew", "a b", "the"]
+    texts = [" ".join(r.choice(phrases) if r.random() < 0.9 else r.choice(WORDS) for _ in range(r.randrange(12))) for _ in range(150)]
+    model = ngram.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    ran, slept = model.score(pa.array(["red fox ran", "red fox slept"]))[3]
+    assert ran > slept + 1  # ten times
+
+    padded = lambda text: ["<", "<", *text.split(), ">"]
+    triples = Counter(t for text in texts for t in zip(padded(text), padded(text)[1:], padded(text)[2:]))
+    pairs, words = Counter(), Counter()
+    for (_, v, w), n in triples.items():
+        pairs[v, w] += n if v == "<" else 1
+    words.update(w for _, w in pairs)
+    levels = []
+    for counts in (words, pairs, triples):
+        often = Counter(counts.values())
+        discount = (0, *ngram._discounts([often[k] for k in (1, 2, 3, 4)]))
+        total, held = defaultdict(int), defaultdict(float)
+        for key, n in counts.items():
+            context = key[:-1] if counts is not words else ()
+            total[context] += n
+            held[context] += discount[min(n, 3)]
+        levels.append((counts, discount, total, held))
+
+    def chance(key):
+        p = 1 / (len(words) + 1)
+        for k, (counts, discount, total, held) in enumerate(levels):
+            n, context = counts[key[2 - k :] if k else key[2]], key[2 - k : 2]
+            if total[context]:
+                p = (n - discount[min(n, 3)] + held[context] * p) / total[context]
+        return p
+
+    asked = [*texts[:20], "red fox slept", "fox xyz the river", "", "tree"]
+    expected = [sum(math.log10(chance(t)) for t in zip(padded(a), padded(a)[1:], padded(a)[2:])) for a in asked]
+    assert np.allclose(model.score(pa.array(asked))[3], expected)
