@@ -1,8 +1,9 @@
 """Coercion of loaded values to declared staging types and widths.
 
-Every rule is a built-in expression, so coercion stays inside whole-stage
-code generation.  ``coerce`` returns the typed value and a rejection reason
-(``too_long`` or ``invalid_value``, NULL when the value is accepted).
+Every rule is one SQL expression over a column's name, so a whole record is
+coerced by built-in operations and its plan is quick to build.  ``typed_value``
+gives the converted value and ``rejection`` the reason against it (``too_long`` or
+``invalid_value``, NULL when the value is accepted).
 
 * Text is never trimmed or case-folded; a declared width counts characters.
 * A numeric field accepts plain decimal or scientific notation only: no type
@@ -30,64 +31,60 @@ _INT_RANGE = {
     T.LongType: (-(2**63), 2**63 - 1),
 }
 
+#: A number as text.  Casts alone would also take "39d", "0x1p5" and " 39 ".
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
-def _integral(value: Column, source: T.DataType, target: T.DataType) -> Column:
+def _present(value: str, source: T.DataType) -> str:
+    # "" in a numeric field is NULL
+    return f"{value} <> ''" if isinstance(source, T.StringType) else f"{value} IS NOT NULL"
+
+
+def _integral(value: str, source: T.DataType, target: T.DataType) -> str:
     lo, hi = _INT_RANGE[type(target)]
+    name = target.simpleString()
     if isinstance(source, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when((value >= lo) & (value <= hi), value.cast(target))
+        return f"CASE WHEN {value} BETWEEN {lo} AND {hi} THEN CAST({value} AS {name}) END"
     if isinstance(source, T.DecimalType):
-        return F.when((value == F.floor(value)) & (value >= lo) & (value <= hi), value.cast(target))
+        return (
+            f"CASE WHEN {value} = floor({value}) AND {value} BETWEEN {lo} AND {hi} THEN CAST({value} AS {name}) END"
+        )
     # Text or floating point: integral values in range only.  Exact integer
     # text is cast directly so that large values keep every digit.
-    text = value.cast("string")
-    exact = text.try_cast(target.simpleString())
-    num = text.try_cast("double")
-    integral = (
-        num.isNotNull() & ~F.isnan(num) & (num == F.floor(num)) & (num >= lo) & (num <= hi)
+    text = f"CAST({value} AS STRING)"
+    number = f"TRY_CAST({text} AS DOUBLE)"
+    return (
+        f"coalesce(TRY_CAST({text} AS {name}), CASE WHEN NOT isnan({number}) AND {number} = floor({number})"
+        f" AND {number} BETWEEN {lo} AND {hi} THEN CAST({number} AS {name}) END)"
     )
-    return F.coalesce(exact, F.when(integral, num.cast(target)))
 
 
-#: A number as text.  Casts alone would also take "39d", "0x1p5" and " 39 ".
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def _present(value: Column, source: T.DataType) -> Column:
-    present = value.isNotNull()
-    if isinstance(source, T.StringType):
-        present = present & (value != F.lit(""))  # "" in a numeric field is NULL
-    return present
-
-
-def typed_value(value: Column, source: T.DataType, spec: Spec) -> Column:
-    """The value converted to the declared type; NULL when absent or invalid."""
-    target = spec.dtype
+def typed_value(name: str, source: T.DataType, spec: Spec) -> Column:
+    """The column ``name`` of type ``source`` converted to the declared type;
+    NULL when absent or invalid."""
+    value, target = _quoted(name), spec.dtype
     if isinstance(target, T.StringType):
-        return value.cast("string")
+        return F.expr(f"CAST({value} AS STRING)")
     if isinstance(target, T.DecimalType):
-        typed = value.try_cast(target.simpleString())
+        typed = f"TRY_CAST({value} AS {target.simpleString()})"
     else:
         typed = _integral(value, source, target)
-    present = _present(value, source)
+    given = _present(value, source)
     if isinstance(source, T.StringType):
-        present = present & F.regexp_like(value, F.lit(_PLAIN_NUMBER))
-    return F.when(present, typed)
-
+        given += f" AND {value} RLIKE r'{_PLAIN_NUMBER}'"
+    return F.expr(f"CASE WHEN {given} THEN {typed} END")
 
-def rejection(value: Column, typed: Column, source: T.DataType, spec: Spec) -> Column:
-    """The reason a value is rejected (``too_long``, ``invalid_value``) or NULL.
 
-    ``value`` and ``typed`` should be columns already computed, so that the
-    conversion runs once per row.
-    """
+def rejection(name: str, typed: str, source: T.DataType, spec: Spec) -> Column:
+    """The reason why the value of column ``name`` is rejected (``too_long``,
+    ``invalid_value``) or NULL; ``typed`` is the column that holds its ``typed_value``."""
     if isinstance(spec.dtype, T.StringType):
         if spec.width is None:
             return F.lit(None).cast("string")
-        return F.when(F.char_length(typed) > spec.width, F.lit(TOO_LONG))
-    return F.when(_present(value, source) & typed.isNull(), F.lit(INVALID_VALUE))
-
-
-def coerce(value: Column, source: T.DataType, spec: Spec) -> tuple[Column, Column]:
-    """(typed value, reason) for one loaded value of type ``source``."""
-    typed = typed_value(value, source, spec)
-    return typed, rejection(value, typed, source, spec)
+        return F.expr(f"CASE WHEN char_length({_quoted(typed)}) > {spec.width} THEN '{TOO_LONG}' END")
+    given = _present(_quoted(name), source)
+    return F.expr(f"CASE WHEN {given} AND {_quoted(typed)} IS NULL THEN '{INVALID_VALUE}' END")

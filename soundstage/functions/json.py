@@ -5,64 +5,73 @@ repeated key.  The text is followed by a marker, wrapped in ``[`` ``]`` and
 parsed as a variant, which rejects truncated text, repeated keys and two objects
 glued together.  The result must hold an object, then the marker, then nothing.
 The parser ignores what follows a closed array, so without the marker a stray
-``]`` would hide the rest of the text.  Arrays, bare scalars and comma-separated
+``]`` would hide the rest of the text.  The marker is a digest of the text
+itself, which the text cannot contain.  Arrays, bare scalars and comma-separated
 objects are refused as well.
 
-Values are read by exact key.  A variant normalises the text of numbers
-(``10000.0`` becomes ``10000``), so the text of a numeric value is recovered
-from the record itself and kept only when it denotes the same number.
+Values are read by path, with exact keys.  A variant normalises the text of
+numbers (``10000.0`` becomes ``10000``), so values as written come from a second
+variant, parsed after every number has been put in quotes.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .time import _col
 
 
-_END = "end"
-
-
 def is_blank(text: Column | str) -> Column:
     """True for an empty or white-space-only text."""
     return F.regexp_like(_col(text), F.lit(r"^\s*$"))
 
 
+def parse_single_object(text: Column | str) -> Column:
+    """The record's object as a variant, or NULL unless the text is exactly one
+    JSON object with no repeated key."""
+    return single_object(parse_wrapped(text), text)
+
+
+def _marker(text: Column | str) -> Column:
+    return F.sha2(_col(text), 256)
+
+
 def parse_wrapped(text: Column | str) -> Column:
-    """The text and an end marker, wrapped in ``[`` ``]`` and parsed as a variant
+    """The text and its marker, wrapped in ``[`` ``]`` and parsed as a variant
     (NULL when that is not valid JSON or repeats a key)."""
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), _marker(text), F.lit('"]')))
+
 
+def _holds_one(wrapped: Column, text: Column | str) -> Column:
+    """True when one value stands between the brackets and the marker."""
+    return (F.try_variant_get(wrapped, "$[1]", "string") == _marker(text)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
 
-def single_object(wrapped: Column) -> Column:
-    """The object of a wrapped record, or NULL unless it held exactly one
-    object.  ``wrapped`` should be a column computed once by ``parse_wrapped``."""
+
+def single_object(wrapped: Column, text: Column | str) -> Column:
+    """The object of a wrapped record, or NULL unless it held exactly one.
+    ``wrapped`` should be a column computed once by ``parse_wrapped``."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    ok = (
-        F.schema_of_variant(first).startswith("OBJECT")
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    return F.when(ok, first)
+    return F.when(_holds_one(wrapped, text) & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
-def parse_single_object(text: Column | str) -> Column:
-    """The record's object as a variant, or NULL unless the text is exactly one
-    JSON object with no repeated key."""
-    return single_object(parse_wrapped(text))
+def single_object_texts(wrapped: Column, text: Column | str, keys: list[str]) -> Column:
+    """The values under top-level ``keys`` of a wrapped record's object as one
+    struct of texts, or NULL unless it held exactly one object.
 
+    All values are read in one pass.  Numbers come in the variant's own form;
+    ``text_at`` gives values as written."""
+    fields = ",".join(f"`{k}`:string" for k in keys)
+    return F.when(_holds_one(wrapped, text), F.try_variant_get(wrapped, "$[0]", f"struct<{fields}>"))
 
-def field(obj: Column, key: str) -> Column:
-    """The top-level value under ``key`` (exact, case-sensitive) as a variant.
 
-    JSON null gives a variant null; a missing key gives SQL NULL.
-    """
-    # Bracket paths take any key text; single quotes inside are escaped.
-    path = "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
-    return F.try_variant_get(obj, path, "variant")
+def key_path(key: Column | str) -> Column:
+    """The JSON path of a top-level key, given as a column or as text."""
+    key = F.lit(key) if isinstance(key, str) else key
+    escaped = F.regexp_replace(key, F.lit(r"([\\'])"), F.lit(r"\\$1"))
+    return F.concat(F.lit("$['"), escaped, F.lit("']"))
 
 
 def json_kind(value: Column) -> Column:
@@ -90,44 +99,29 @@ def json_kind(value: Column) -> Column:
     )
 
 
-_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+#: Everything up to the next number outside a string, then that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def number_text(text: Column | str, key: str, value: Column) -> Column:
-    """The number under ``key`` as written in ``text``.
+def parse_as_written(text: Column | str) -> Column:
+    """The record as a variant in which every number is a string, exactly as written."""
+    return F.try_parse_json(F.regexp_replace(_col(text), F.lit(_NEXT_NUMBER), F.lit('$1"$2"')))
 
-    Nested objects and arrays, up to three levels, are taken out first, so that a
-    key of the same name inside them isn't found.  The first ``"key": <number>``
-    left is used when it denotes the same number as the parsed value; otherwise
-    (escaped key names) the variant's own text is used.
-    """
-    pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
-    top = F.regexp_replace(_col(text), r"^\s*\{|\}\s*$", "")
-    for _ in range(3):
-        top = F.regexp_replace(top, r"[{\[][^{}\[\]]*[}\]]", "null")
-    raw = F.regexp_extract(top, pattern, 1)
-    parsed = F.try_variant_get(value, "$", "double")
-    same = (raw != F.lit("")) & (raw.try_cast("double") == parsed)
-    return F.when(same, raw).otherwise(F.try_variant_get(value, "$", "string"))
-
-
-def variant_text(value: Column) -> Column:
-    """A value's text as the variant holds it: a string without quotes, a
-    number in its normalised form, other values as compact JSON.  JSON null
-    and a missing key give NULL.  Cheaper than ``value_text``."""
-    return F.when(~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))
 
-
-def value_text(text: Column | str, key: str, value: Column) -> Column:
-    """The value under ``key`` as text: a string without quotes and with escapes
+def text_at(obj: Column, as_written: Column, path: Column | str) -> Column:
+    """The value at ``path`` as text: a string without quotes and with escapes
     decoded, a number as written, a boolean, object or array as compact JSON.
-    JSON null and a missing key give NULL.
+    JSON null, a missing key and a step into anything but an object give NULL.
 
-    Only numbers look for their written form; a string keeps its decoded text even
-    if that looks like a number.
+    ``obj`` comes from ``parse_single_object`` and ``as_written`` from
+    ``parse_as_written``, both computed once per record.
     """
-    numeric = json_kind(value).isin("integer", "number")
-    return F.when(numeric, number_text(text, key, value)).otherwise(variant_text(value))
+    path = F.lit(path) if isinstance(path, str) else path
+    value = F.try_variant_get(obj, path, "variant")
+    nested = F.regexp_like(F.schema_of_variant(value), F.lit("^(OBJECT|ARRAY)"))
+    return F.when(nested, F.try_variant_get(value, "$", "string")).otherwise(
+        F.try_variant_get(as_written, path, "string")
+    )
 
 
 def object_entries(obj: Column) -> Column:

@@ -101,12 +101,44 @@ def json_path_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Song document fields extracted by ordered JSON paths into text columns,
     before any typing; documents that are not exactly one object give nothing."""
     docs = read_table(spark, folder, "song_docs").select("path", "body")
-    obj = J.parse_single_object(F.col("body"))
-    parsed = docs.select("path", "body", obj.alias("_obj")).where(F.col("_obj").isNotNull())
-    return parsed.select(
-        "path",
-        *[J.value_text(F.col("body"), k, J.field(F.col("_obj"), k)).alias(k) for k in S.SONG_FIELDS],
-    )
+    return extract_paths(docs, "body", [f"$['{name}']" for name in S.SONG_FIELDS], list(S.SONG_FIELDS))
+
+
+def extract_paths(records: DataFrame, text_col: str, paths: list[str], names: list[str]) -> DataFrame:
+    """Text columns read from raw JSON records by a caller's own JSON paths.
+
+    ``paths`` and ``names`` match by position, in column order.  Keys match
+    exactly and only at the path's own level, so ``$['a']['b']`` reads ``b`` inside
+    ``a`` and nothing else.  Values come as text, numbers exactly as written;
+    no type or width is checked.  Records that are not exactly one object with no
+    repeated key give no row.  The other columns of ``records`` stay in front.
+    """
+    if len(paths) != len(names):
+        raise ValueError("every JSON path needs one column name")
+    keep = [c for c in records.columns if c != text_col]
+    parsed = records.select(
+        *keep, J.parse_single_object(text_col).alias("_obj"), J.parse_as_written(text_col).alias("_written")
+    ).where(F.col("_obj").isNotNull())
+    values = [J.text_at(F.col("_obj"), F.col("_written"), path).alias(name) for path, name in zip(paths, names)]
+    return parsed.select(*keep, *values)
+
+
+#: Where the player's log keeps what an A/B test needs, and the names analysts use.
+EXPERIMENT_PATHS = {
+    "event_ms": "$['ts']",
+    "listener": "$['userId']",
+    "track": "$['song']",
+    "seconds": "$['length']",
+    "arm": "$['experiment']['arm']",
+    "bucket": "$['experiment']['bucket']",
+}
+
+
+def custom_json_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays with the experiment arm and bucket they ran under, read from raw
+    log lines by nested JSON paths, as text."""
+    lines = read_table(spark, folder, "log_lines").select("file_path", "line_no", "line")
+    return extract_paths(lines, "line", list(EXPERIMENT_PATHS.values()), list(EXPERIMENT_PATHS))
 
 
 def load_error_report(spark: SparkSession, folder: str) -> DataFrame:

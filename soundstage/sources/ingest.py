@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..functions import json as J
-from ..functions.coerce import coerce, rejection, typed_value
-from ..session import materialize, stored
+from ..functions.coerce import rejection, typed_value
+from ..session import stored
 
 STATUS_BLANK = "blank"
 STATUS_ACCEPTED = "accepted"
@@ -120,15 +120,12 @@ class Checked:
             F.col(file_col).alias("file_path"),
             line_no.alias("line_no"),
             "_text",
-            J.parse_single_object(F.col("_text")).alias("_obj"),
-            F.explode("_reasons").alias("e"),
-        )
+            J.parse_single_object("_text").alias("_obj"),
+            J.parse_as_written("_text").alias("_written"),
+            "_reasons",
+        ).select("*", F.explode("_reasons").alias("e"))
         name = F.col("e.column_name")
-        written = F.lit(None).cast("string")
-        for c in self.columns:
-            written = F.when(
-                name == c.name, J.value_text(F.col("_text"), c.name, J.field(F.col("_obj"), c.name))
-            ).otherwise(written)
+        written = J.text_at(F.col("_obj"), F.col("_written"), J.key_path(name))
         raw = F.when(name.isNull(), F.col("_text")).otherwise(written)
         return rejected.select(
             F.lit(load_time).cast("timestamp").alias("load_time"),
@@ -154,9 +151,8 @@ def check_json_records(
     read by exact key and coerced, and any too-long or invalid field rejects
     the record.
 
-    The work is split into successive projections (parse, field values, their
-    texts, typed values, reasons) so that each expression is evaluated once
-    per record and the whole pass compiles into one generated stage.  The
+    The work is split into successive projections (parse, texts, typed values,
+    reasons) so that each expression is evaluated once per record.  The
     result is materialised in the shared checkpoint folder; rejected records
     keep their text so that ``Checked.errors`` can report values as written.
     """
@@ -164,38 +160,35 @@ def check_json_records(
     names = [c.name for c in columns]
     text = F.col(text_col)
     step = df.select(*keys, text_col, J.is_blank(text).alias("_blank"), J.parse_wrapped(text).alias("_w"))
-    step = step.select(*keys, text_col, "_blank", J.single_object(F.col("_w")).alias("_obj"))
-    step = step.select(
-        *keys, text_col, "_blank", "_obj",
-        *[J.field(F.col("_obj"), n).alias(f"_v_{n}") for n in names],
-    )
     # Typing needs only the value's text as the variant holds it (a number's
     # value does not depend on how it was written).  The text exactly as
     # written is recovered only for fields that are rejected.
+    step = step.select(*keys, text_col, "_blank", J.single_object_texts(F.col("_w"), text, names).alias("_t"))
     step = step.select(
-        *keys, text_col, "_blank", "_obj",
-        *[J.variant_text(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names],
+        *keys, text_col, "_blank", F.col("_t").isNull().alias("_malformed"),
+        *[F.col("_t")[n].alias(f"_t_{n}") for n in names],
     )
     string = T.StringType()
     step = step.select(
-        "*", *[typed_value(F.col(f"_t_{c.name}"), string, c).alias(c.name) for c in columns]
+        "*", *[typed_value(f"_t_{c.name}", string, c).alias(c.name) for c in columns]
     )
-    field_reasons = F.filter(
-        F.array(*[
-            F.struct(
-                F.lit(c.name).alias("column_name"),
-                rejection(F.col(f"_t_{c.name}"), F.col(c.name), string, c).alias("reason"),
-            )
-            for c in columns
-        ]),
-        lambda e: e["reason"].isNotNull(),
+    step = step.select("*", *[
+        rejection(f"_t_{c.name}", c.name, string, c).alias(f"_r_{c.name}") for c in columns
+    ])
+    none = F.array().cast(f"array<{_REASON}>")
+    # Few records are rejected; only they pay for the list of reasons.
+    field_reasons = F.when(F.coalesce(*[F.col(f"_r_{n}") for n in names]).isNull(), none).otherwise(
+        F.filter(
+            F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"_r_{n}").alias("reason")) for n in names]),
+            lambda e: e["reason"].isNotNull(),
+        )
     )
     malformed = F.array(
         F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(S.MALFORMED_JSON).alias("reason"))
     )
     reasons = (
-        F.when(F.col("_blank"), F.array().cast(f"array<{_REASON}>"))
-        .when(F.col("_obj").isNull(), malformed)
+        F.when(F.col("_blank"), none)
+        .when(F.col("_malformed"), malformed)
         .otherwise(field_reasons)
     )
     step = step.select(*keys, text_col, *names, "_blank", reasons.alias("_reasons"))
@@ -212,7 +205,7 @@ def check_json_records(
     )
     # Checked once and stored: the staged rows and the errors both read this,
     # and filters on the status never re-expand the checking expressions.
-    return Checked(materialize(records), key_cols, columns)
+    return Checked(stored(records, "checked"), key_cols, columns)
 
 
 def check_event_lines(lines: DataFrame) -> Checked:
@@ -233,20 +226,16 @@ def coerce_log(log: DataFrame, keep_cols: tuple[str, ...] = ()) -> DataFrame:
     front of the eighteen staging columns.
     """
     types = {f.name: f.dataType for f in log.schema.fields}
-    typed_cols, reasons = [], []
-    for spec in S.STAGING_EVENTS:
-        typed, reason = coerce(F.col(spec.name), types[spec.name], spec)
-        typed_cols.append(typed.alias(spec.name))
-        reasons.append(reason)
-    ok = F.coalesce(*reasons).isNull()
-    return log.where(ok).select(*keep_cols, *typed_cols)
+    names = [spec.name for spec in S.STAGING_EVENTS]
+    typed = log.select(
+        *keep_cols, *[F.col(n).alias(f"_t_{n}") for n in names],
+        *[typed_value(spec.name, types[spec.name], spec).alias(spec.name) for spec in S.STAGING_EVENTS],
+    )
+    reasons = [rejection(f"_t_{spec.name}", spec.name, types[spec.name], spec) for spec in S.STAGING_EVENTS]
+    return typed.where(F.coalesce(*reasons).isNull()).select(*keep_cols, *names)
 
 
 def song_meta_staging(song_meta: DataFrame) -> DataFrame:
     """The song catalog as staging songs: ten typed columns, repeats kept."""
     types = {f.name: f.dataType for f in song_meta.schema.fields}
-    cols = []
-    for spec in S.STAGING_SONGS:
-        typed, _ = coerce(F.col(spec.name), types[spec.name], spec)
-        cols.append(typed.alias(spec.name))
-    return song_meta.select(*cols)
+    return song_meta.select(*[typed_value(c.name, types[c.name], c).alias(c.name) for c in S.STAGING_SONGS])

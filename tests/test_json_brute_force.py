@@ -91,6 +91,29 @@ def test_json_path_mapping(spark, folders, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_nested_paths(spark, folders, scale):
+    """Values under nested paths, nested containers compared by content."""
+    want, nested = collections.Counter(), 0
+    for r in _table(folders[scale], "log_lines"):
+        obj = parse(r["line"])
+        if obj is None:
+            continue
+        test = obj.get("experiment") if isinstance(obj.get("experiment"), dict) else {}
+        values = [obj.get(k) for k in ("ts", "userId", "song", "length")] + [test.get("arm"), test.get("bucket")]
+        nested += test != {}
+        want[(r["file_path"], r["line_no"], *map(text, values))] += 1
+    assert nested and collections.Counter(map(tuple, ingest.custom_json_paths(spark, folders[scale]).collect())) == want
+
+
+def test_paths_need_names(spark):
+    records = spark.createDataFrame([(1, '{"a":{"b":2.50,"c":[1.0]},"b":"x"}')], "id int, t string")
+    row = ingest.extract_paths(records, "t", ["$['a']['b']", "$['a']['c']", "$['b']['c']"], ["n", "list", "none"]).first()
+    assert (row.id, row.n, json.loads(row.list), row.none) == (1, "2.50", [1.0], None)
+    with pytest.raises(ValueError):
+        ingest.extract_paths(records, "t", ["$['a']"], [])
+
+
 def _infer(records):
     stats = collections.defaultdict(lambda: collections.Counter())
     for obj in records:

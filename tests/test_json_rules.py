@@ -17,7 +17,7 @@ def test_single_object_rules(spark):
 def test_value_text_keeps_numbers_as_written(spark):
     text = '{"a":10000.0,"b":"x\\u00e9","c":true,"d":{"e" : 1},"f":null,"g":1.50,"h":1e5}'
     df = spark.createDataFrame([(text,)], "t string").select("t", J.parse_single_object("t").alias("o"))
-    row = df.select(*[J.value_text(F.col("t"), k, J.field(F.col("o"), k)).alias(k) for k in "abcdfghz"]).first()
+    row = df.select(*[J.text_at(F.col("o"), J.parse_as_written("t"), J.key_path(k)).alias(k) for k in "abcdfghz"]).first()
     assert row.asDict() == {"a": "10000.0", "b": "xé", "c": "true", "d": '{"e":1}', "f": None,
                             "g": "1.50", "h": "1e5", "z": None}
 
