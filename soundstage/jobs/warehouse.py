@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..functions.time import time_parts
 from ..operators import audit
-from ..operators.layout import join_dimension, write_bucketed
-from ..plans import star
+from ..operators.layout import join_dimension, join_one_version, write_bucketed
+from ..plans import corrections, star, storage
 from ..plans.warehouse import Warehouse, load_time_now
 from ..session import materialize, read_table
 from . import star as star_jobs
@@ -22,6 +23,7 @@ from .ingest import accepted_songs, stage_event_lines, stage_song_documents
 
 FIRST_BATCH_BEFORE_MS = 1768867200000  # 2026-01-20: end of the first batch
 SECOND_BATCH_FROM_MS = 1768003200000  # 2026-01-10: start of the overlapping second batch
+CANCELLED_PAGE = "CancelConfirmed"
 EARLIER_LOAD_BEFORE_MS = 1767225600000  # 2026-01-01: dimensions of an earlier load
 
 
@@ -33,12 +35,8 @@ def warehouse_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the two staging tables and the five star tables after
     one load of the activity log and catalog into an empty warehouse."""
     wh = Warehouse.fresh(spark)
-    wh.load(star_jobs.staged_events(spark, folder), star_jobs.staged_songs(spark, folder))
-    rows = [
-        ("staging_events", spark.table("staging_events").count()),
-        ("staging_songs", spark.table("staging_songs").count()),
-    ] + list(wh.row_counts().items())
-    return _counts(spark, rows)
+    loaded = wh.load(star_jobs.staged_events(spark, folder), star_jobs.staged_songs(spark, folder))
+    return _counts(spark, [*loaded.staged.items(), *wh.row_counts().items()])
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +129,68 @@ def late_catalog_reload(spark: SparkSession, folder: str) -> DataFrame:
     return result.added["songplays"]
 
 
+def _loaded(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame, DataFrame]:
+    """A warehouse after one load of the activity log and catalog, with both as staged."""
+    wh = Warehouse.fresh(spark)
+    events, songs = star_jobs.staged_events(spark, folder), star_jobs.staged_songs(spark, folder)
+    wh.load(events, songs)
+    return wh, events, songs
+
+
+def rematch_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair stored facts after late song files arrive: every fact stored before or
+    after, with ``action`` kept, added (now matched) or removed (the unmatched row)."""
+    wh, events, songs = _loaded(spark, folder)
+    late = materialize(accepted_songs(spark, folder))
+    added, removed = corrections.rematch(wh, events, songs, late)
+    kept = wh.table("songplays").select(*star.PAYLOAD).subtract(added)
+    parts = (("kept", kept), ("added", added), ("removed", removed))
+    return reduce(DataFrame.unionByName, [df.withColumn("action", F.lit(action)) for action, df in parts])
+
+
+def erase_cancelled_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase everyone who confirmed a cancellation, then load the same log again:
+    rows deleted from each table, and rows it holds after the second load."""
+    wh, events, songs = _loaded(spark, folder)
+    left = events.where(F.col("page") == CANCELLED_PAGE).select(F.col("userId").alias("user_id"))
+    deleted = corrections.erase_users(wh, left)
+    wh.load(events, songs)
+    rows = [(t, deleted.get(t, 0), n) for t, n in wh.row_counts().items()]
+    return spark.createDataFrame(rows, "table_name string, rows_deleted bigint, row_count bigint")
+
+
+def replace_log_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the days that a corrected delivery of log files covers, as their names
+    say; returns the facts stored afterwards."""
+    wh, _, songs = _loaded(spark, folder)
+    lines = stage_event_lines(read_table(spark, folder, "log_lines"), wh)
+    name = F.regexp_extract("file_path", r"([^/]*)$", 1)
+    day = F.when(name.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(name, 1, 10).try_cast("date"))
+    days = [d for d in storage.dates_of(lines, day) if d is not None]
+    corrections.replace_days(wh, lines.drop("file_path", "line_no"), songs, days)
+    return wh.table("songplays").select(*star.PAYLOAD)
+
+
+def songplay_details(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide, stored row per fact with the attributes of its user, song, artist and
+    start time, so that analysts need no joins.
+
+    Dimensions keep every version of a key.  One whole version is chosen for each key
+    before the join, so a fact never turns into several rows.
+    """
+    wh, _, _ = _loaded(spark, folder)
+    facts = wh.table("songplays").drop("songplay_id")
+    parts = time_parts("start_time")
+    wide = facts.select("*", *[parts[p].alias(p) for p in ("hour", "weekday")])
+    users, songs, artists = (wh.table(t) for t in ("users", "songs", "artists"))
+    wide = join_one_version(wide, users, ["user_id", "level"], ["first_name", "last_name", "gender"])
+    wide = join_one_version(wide, songs, ["song_id"], ["title", "duration"])
+    artists = artists.withColumnRenamed("name", "artist_name")
+    wide = join_one_version(wide, artists, ["artist_id"], ["artist_name"])
+    wide.write.saveAsTable(wh.qualified("songplay_details"))
+    return spark.table(wh.qualified("songplay_details"))
+
+
 def list_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The durable tables of a freshly reset and loaded warehouse schema."""
     wh = Warehouse.fresh(spark)

@@ -27,23 +27,37 @@ def match_events(staged_events: DataFrame, staged_songs: DataFrame, song_cols=("
     )
 
 
-def build_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Fact candidates: every staged event (all pages, anonymous ones too) with
-    its matched song and artist, one row per distinct eight-column payload."""
-    events = staged_events.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "length")
-    # Catalog repeats cannot add distinct facts, so collapse them before the join.
-    songs = staged_songs.select("title", "duration", "song_id", "artist_id").distinct()
-    matched = match_events(events, songs)
-    return matched.select(
+def played(staged_events: DataFrame) -> DataFrame:
+    """What events say about themselves in the fact table, with the song and length to match by."""
+    return staged_events.select(
+        "song",
+        "length",
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
-        "song_id",
-        "artist_id",
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    )
+
+
+def build_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """Fact candidates: every staged event (all pages, anonymous ones too) with
+    its matched song and artist, one row per distinct eight-column payload."""
+    return facts_of(played(staged_events), staged_songs)
+
+
+def facts_of(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """``build_songplays`` for rows of ``played``."""
+    # Catalog repeats cannot add distinct facts, so collapse them before the join.
+    songs = staged_songs.select("title", "duration", "song_id", "artist_id").distinct()
+    return match_events(plays, songs).select(*PAYLOAD).distinct()
+
+
+def unmatched_facts(plays: DataFrame) -> DataFrame:
+    """The distinct facts that rows of ``played`` give when they match no song."""
+    none = F.lit(None).cast("string")
+    return plays.withColumns({"song_id": none, "artist_id": none}).select(*PAYLOAD).distinct()
 
 
 def build_users(staged_events: DataFrame) -> DataFrame:

@@ -7,10 +7,15 @@ yet (whole-row comparison, NULL equal to NULL, ids ignored) and appends them.
 ``times`` comes from the stored ``songplays`` after this load's facts; the
 facts whose start times it already covers are skipped (see ``_append_times``).
 
+The fact table is laid out by the date of its start times.  A load compares its
+facts only with those of its own dates, so a load costs what its batch costs,
+however much is stored and however old a late event is.
+
 Parquet appends are not transactional, so a load is made safe to rerun
 instead: every step appends only rows that are missing, new ``songplays``
-rows get ids above the stored maximum, and a rerun after a stop completes the
-load without duplicates and without changing stored ids.
+rows get ids that were never given out, and a rerun after a stop completes the
+load without duplicates and without changing stored ids.  Ids are dense unless an
+append itself fails; its ids then stay unused.
 """
 
 from __future__ import annotations
@@ -23,17 +28,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..functions.time import epoch_ms_to_timestamp
+from ..functions.time import epoch_ms_to_date
 from ..operators.keys import with_surrogate_key
 from ..operators.setops import new_rows
-from ..session import materialize, scratch_path, stored
-from . import star
+from ..session import discard, materialize, read_stored, scratch_path, write_stored
+from . import star, storage
+
+
+#: The fact table's partition column: the date of ``start_time``.
+FACT_DAY = "start_date"
+ERASED_USERS = "erased_users"
+
+_NEXT_ID = "soundstage.next_songplay_id"
+_TIMES_COVER = "soundstage.times_cover_ids_below"
 
 
 @dataclass
 class LoadResult:
     rows_added: dict[str, int] = field(default_factory=dict)
     added: dict[str, DataFrame] = field(default_factory=dict)
+    staged: dict[str, int] = field(default_factory=dict)  # rows read from staging that the load stored
     rejected: int = 0
 
     def report(self, spark: SparkSession) -> DataFrame:
@@ -73,13 +87,15 @@ class Warehouse:
             self._create(name, cols)
 
     def _create(self, name: str, cols) -> None:
-        ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet")
+        ddl, layout = ", ".join(f"`{c}` {t}" for c, t in cols), ""
+        if name == "songplays":
+            ddl, layout = f"{ddl}, {FACT_DAY} date", f" PARTITIONED BY ({FACT_DAY})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet{layout}")
 
     def drop_tables(self) -> None:
         """Drop the five star tables if present."""
         for name in ("songplays", "users", "songs", "artists", "times"):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            storage.drop_table(self.spark, self.qualified(name))
 
     def reset(self) -> None:
         """Drop, then create, the star tables."""
@@ -91,7 +107,17 @@ class Warehouse:
         """The stored table, re-listed first: appends made through another
         session (such as a stream's micro-batch session) must be visible."""
         self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(name)).drop(FACT_DAY)
+
+    def facts_on(self, dates: list) -> DataFrame:
+        """The stored facts that started on ``dates``; other dates are not read."""
+        self.spark.catalog.refreshTable(self.qualified("songplays"))
+        facts = self.spark.table(self.qualified("songplays"))
+        return facts.where(storage.on_dates(FACT_DAY, dates)).drop(FACT_DAY)
+
+    def replace_facts(self, facts: DataFrame, dates: list) -> None:
+        """Make ``facts`` all that is stored for ``dates``; each date changes in one step."""
+        storage.replace_dates(self.qualified("songplays"), self._dated(facts), FACT_DAY, dates)
 
     def list_tables(self) -> DataFrame:
         """The durable tables of this schema, lower case; temporary views left out."""
@@ -102,7 +128,14 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> None:
         cols = [c for c, _ in (S.LOAD_ERRORS if name == "load_errors" else S.STAR_TABLES[name])]
-        df.select(*cols).write.insertInto(self.qualified(name))
+        if name == "songplays":
+            storage.append_by_date(self.qualified(name), self._dated(df), FACT_DAY)
+        else:
+            df.select(*cols).write.insertInto(self.qualified(name))
+
+    def _dated(self, facts: DataFrame) -> DataFrame:
+        cols = [c for c, _ in S.STAR_TABLES["songplays"]]
+        return facts.select(*cols, F.to_date("start_time").alias(FACT_DAY))
 
     def record_errors(self, errors: DataFrame) -> int:
         """Append load errors to the durable ``load_errors`` table, creating
@@ -128,34 +161,47 @@ class Warehouse:
     ) -> LoadResult:
         """Append the new rows of one load to ``tables`` (in load order).
 
-        Staging is stored once as Parquet in the shared checkpoint folder (unless
-        the caller passes ``materialize_inputs=False`` for inputs that already
-        are) and registered as the session views ``staging_events`` and
-        ``staging_songs``.
+        Staging is stored once as Parquet in the shared checkpoint folder and
+        removed after the load, unless the caller passes
+        ``materialize_inputs=False`` for inputs that already are stored.  Events
+        of erased users (see ``corrections``) are left out.
         """
-        events = stored(staged_events, "staging-events") if materialize_inputs else staged_events
-        songs = stored(staged_songs, "staging-songs") if materialize_inputs else staged_songs
-        events.createOrReplaceTempView("staging_events")
-        songs.createOrReplaceTempView("staging_songs")
-        result = LoadResult()
+        result, folders = LoadResult(), []
+        if materialize_inputs:
+            folders = [write_stored(staged_events, "staging-events"), write_stored(staged_songs, "staging-songs")]
+            staged_events, staged_songs = (read_stored(self.spark, folder) for folder in folders)
+            result.staged = {"staging_events": staged_events.count(), "staging_songs": staged_songs.count()}
+        events, songs = self.without_erased(staged_events, "userId"), staged_songs
+        facts = None
         for name in S.LOAD_ORDER:
             if name not in tables:
                 continue
             if name == "songs":
-                added, n = self._append_new(star.build_songs(songs), name)
+                added, n = self.append_new(star.build_songs(songs), name)
             elif name == "songplays":
-                added, n = self._append_facts(star.build_songplays(events, songs), _start_time_bounds(events))
+                dates = storage.dates_of(events, epoch_ms_to_date("ts"))
+                added, n = self._append_facts(star.build_songplays(events, songs), dates)
+                facts = added
             elif name == "users":
-                added, n = self._append_new(star.build_users(events), name)
+                added, n = self.append_new(star.build_users(events), name)
             elif name == "artists":
-                added, n = self._append_new(star.build_artists(songs), name)
+                added, n = self.append_new(star.build_artists(songs), name)
             else:
-                added, n = self._append_times()
+                added, n = self.append_times(facts)
             result.added[name] = added
             result.rows_added[name] = n
+        for folder in folders:
+            discard(self.spark, folder)
         return result
 
-    def _append_new(self, candidates: DataFrame, name: str, **prune) -> tuple[DataFrame, int]:
+    def without_erased(self, rows: DataFrame, user: str) -> DataFrame:
+        """``rows`` without those of users on the exclusion list."""
+        if not self.spark.catalog.tableExists(f"{self.db}.{ERASED_USERS}"):
+            return rows
+        erased = self.table(ERASED_USERS).select(F.col("user_id").alias(user)).distinct()
+        return rows.join(erased, user, "left_anti").select(*rows.columns)
+
+    def append_new(self, candidates: DataFrame, name: str, **prune) -> tuple[DataFrame, int]:
         """Append the rows that the table lacks; returns them and their number."""
         cols = [c for c, _ in S.STAR_TABLES[name]]
         added = materialize(new_rows(candidates.select(*cols), self.table(name), **prune))
@@ -164,32 +210,29 @@ class Warehouse:
             self.append(added, name)
         return added, n
 
-    _TIMES_MARK = "soundstage.times_cover_songplay_id"
-
-    def _append_times(self) -> tuple[DataFrame, int]:
+    def append_times(self, just_added: DataFrame | None = None) -> tuple[DataFrame, int]:
         """Calendar rows for stored facts whose start time ``times`` may lack.
 
-        ``times`` records the highest ``songplay_id`` whose start time it
-        already covers.  Ids only grow, so the facts above that mark are the
-        ones appended since (including those of an interrupted load), and
-        Parquet statistics skip the files below it.  The result equals
-        building ``times`` from the whole stored fact table.
+        ``times`` records the number of ``songplay_id`` values it already covers.
+        Ids only grow, so the facts from that id on are the ones appended since.
+        Usually those are the facts that this load ``just_added``, which are then
+        used as they are; after an interrupted load they are read from the table.
         """
-        covered = int(self._property("times", self._TIMES_MARK, -1))
-        facts = self.table("songplays")
-        top = self._max_fact_id(at_least=covered + 1)
-        if top is None or top <= covered:
+        covered = int(self._property("times", _TIMES_COVER, 0))
+        end = int(self._property("songplays", _NEXT_ID, 0))
+        if end == covered:
             cols = ", ".join(f"`{c}` {t}" for c, t in S.STAR_TABLES["times"])
             return self.spark.createDataFrame([], cols), 0
-        fresh = facts.where(F.col("songplay_id").between(covered + 1, top))
+        if just_added is not None and just_added.count() == end - covered:
+            fresh = just_added
+        else:
+            fresh = self.table("songplays").where(F.col("songplay_id") >= covered)
         # Only stored times within the new facts' range can equal one of theirs.
         bounds = fresh.agg(F.min("start_time").cast("string"), F.max("start_time").cast("string")).first()
-        added = self._append_new(star.build_times(fresh), "times", prune_col="start_time", bounds=tuple(bounds))
-        self._set_property("times", self._TIMES_MARK, top)
+        added = self.append_new(star.build_times(fresh), "times", prune_col="start_time", bounds=tuple(bounds))
+        self._set_property("times", _TIMES_COVER, end)
         return added
 
-    _ID_MARK = "soundstage.songplay_id_floor"
-
     def _property(self, table: str, key: str, default):
         shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
         return {r.key: r.value for r in shown}.get(key, default)
@@ -197,41 +240,21 @@ class Warehouse:
     def _set_property(self, table: str, key: str, value) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
-    def _max_fact_id(self, at_least: int | None = None):
-        """The greatest stored ``songplay_id`` (NULL when none), reading only
-        ids at or above a recorded floor so Parquet statistics skip older
-        files.  A floor that lags behind is still exact: ids above it are read."""
-        floor = int(self._property("songplays", self._ID_MARK, 0))
-        if at_least is not None:
-            floor = max(floor, at_least)
-        top = self.table("songplays").where(F.col("songplay_id") >= floor).agg(F.max("songplay_id")).first()[0]
-        if top is None and floor > 0 and at_least is None:
-            top = self.table("songplays").agg(F.max("songplay_id")).first()[0]
-        return top
-
-    def _append_facts(self, candidates: DataFrame, bounds: tuple) -> tuple[DataFrame, int]:
-        cands = candidates.select(*star.PAYLOAD)
-        added = materialize(new_rows(cands, self.table("songplays"), prune_col="start_time", bounds=bounds))
+    def with_new_ids(self, facts: DataFrame, n: int) -> DataFrame:
+        """``n`` materialised facts with ids that no fact ever had.  The ids are taken
+        before they are used, so not even a deleted fact's id comes back."""
+        start = int(self._property("songplays", _NEXT_ID, 0))
+        self._set_property("songplays", _NEXT_ID, start + n)
+        return with_surrogate_key(facts, "songplay_id", start, materialized=True)
+
+    def _append_facts(self, candidates: DataFrame, dates: list) -> tuple[DataFrame, int]:
+        added = materialize(new_rows(candidates.select(*star.PAYLOAD), self.facts_on(dates)))
         n = added.count()
-        if not n:
-            return added, 0
-        top = self._max_fact_id()
-        start = 0 if top is None else top + 1
-        self.append(with_surrogate_key(added, "songplay_id", start, materialized=True), "songplays")
-        self._set_property("songplays", self._ID_MARK, start)
+        if n:
+            self.append(self.with_new_ids(added, n), "songplays")
         return added, n
 
 
-def _start_time_bounds(events: DataFrame) -> tuple:
-    """Least and greatest fact start time of staged events, as text."""
-    return tuple(
-        events.agg(
-            epoch_ms_to_timestamp(F.min("ts")).cast("string"),
-            epoch_ms_to_timestamp(F.max("ts")).cast("string"),
-        ).first()
-    )
-
-
 def load_time_now() -> _dt.datetime:
     """The start time of a load, shared by all its error rows."""
     return _dt.datetime.now().replace(microsecond=0)

@@ -13,6 +13,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_written: dict[str, StructType] = {}  # folders that this run wrote
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,12 +50,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def write_stored(df: DataFrame, label: str) -> str:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    _written[path] = df.schema
+    return path
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``write_stored`` wrote in this run."""
+    return spark.read.schema(_written[path]).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read
     it back, so that later steps read only the columns they need."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_stored(df.sparkSession, write_stored(df, label))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``write_stored`` made in this run, and nothing else."""
+    del _written[path]
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
