@@ -15,7 +15,7 @@ from .. import schemas as S
 from ..functions.time import time_parts
 from ..operators import audit
 from ..operators.layout import join_dimension, join_one_version, write_bucketed
-from ..plans import corrections, star, storage
+from ..plans import corrections, star, storage, totals
 from ..plans.warehouse import Warehouse, load_time_now
 from ..session import materialize, read_table
 from . import star as star_jobs
@@ -171,6 +171,32 @@ def replace_log_days(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("songplays").select(*star.PAYLOAD)
 
 
+def refresh_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored daily totals up to date with a new log delivery; ``refreshed`` marks
+    the days that it changed, the only ones written again."""
+    wh = Warehouse.fresh(spark, "totals")
+    totals.create_totals(wh)
+    totals.refresh(wh, star_jobs.staged_events(spark, folder))
+    lines = stage_event_lines(read_table(spark, folder, "log_lines"), wh)
+    changed = totals.refresh(wh, lines)
+    return wh.table(totals.TOTALS).select(
+        totals.DAY, "plays", "listeners", "listened_seconds", storage.on_dates(totals.DAY, changed).alias("refreshed")
+    )
+
+
+def merge_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge a delivery of song files into the stored catalog: each delivered song
+    replaces all its stored versions; ``source`` says where a row came from."""
+    wh = Warehouse.fresh(spark, "catalog")
+    stored = read_table(spark, folder, "song_meta")
+    stored.distinct().withColumn("source", F.lit("stored")).write.saveAsTable(wh.qualified("song_catalog"))
+    docs = read_table(spark, folder, "song_docs")
+    delivered = stage_song_documents(docs, wh).join(docs.select("path", "modified_at"), "path")
+    merged = corrections.merge_songs(wh.table("song_catalog"), delivered, order=["modified_at", "path"])
+    storage.replace_table(wh.qualified("song_catalog"), merged)
+    return wh.table("song_catalog")
+
+
 def songplay_details(spark: SparkSession, folder: str) -> DataFrame:
     """One wide, stored row per fact with the attributes of its user, song, artist and
     start time, so that analysts need no joins.

@@ -106,3 +106,20 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> dict[str, int]:
             warehouse.qualified("users"), warehouse.without_erased(warehouse.table("users"), "user_id")
         )
     return {"songplays": sum(r["count"] for r in per_date), "users": gone}
+
+
+def merge_songs(stored: DataFrame, delivered: DataFrame, order: list[str]) -> DataFrame:
+    """The catalog after a delivery.  A delivered song replaces every stored version of
+    its ``song_id`` as a whole, NULLs included; of several deliveries of one song the
+    greatest in ``order`` counts.  Other songs keep their distinct versions.
+
+    ``stored`` has the catalog's columns and ``source``; deliveries without an id are left out.
+    """
+    types = dict(stored.dtypes)
+    cols = [c for c in stored.columns if c != "source"]
+    version = F.struct(*[F.col(c).cast(types[c]).alias(c) for c in cols])
+    latest = delivered.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+        F.max_by(version, F.struct(*order)).alias("v")
+    )
+    latest = materialize(latest.select("v.*", F.lit("delivered").alias("source")))
+    return stored.join(latest.select("song_id"), "song_id", "left_anti").select(*stored.columns).distinct().unionByName(latest)

@@ -23,8 +23,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -137,11 +138,17 @@ class Warehouse:
         cols = [c for c, _ in S.STAR_TABLES["songplays"]]
         return facts.select(*cols, F.to_date("start_time").alias(FACT_DAY))
 
-    def record_errors(self, errors: DataFrame) -> int:
+    def record_errors(self, errors: DataFrame, once: bool = False) -> int:
         """Append load errors to the durable ``load_errors`` table, creating
-        it on first use."""
+        it on first use.  With ``once``, errors recorded for the same field of the
+        same line are left out, so a repeated batch records nothing twice."""
         self.create_schema()
         self._create("load_errors", S.LOAD_ERRORS)
+        if once:
+            place = ["table_name", "file_path", "line_no", "column_name"]
+            known = self.table("load_errors").select(*[F.col(c).alias(f"_{c}") for c in place])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
+            errors = errors.join(known, reduce(Column.__and__, same), "left_anti")
         errors = materialize(errors)
         n = errors.count()
         if n:
