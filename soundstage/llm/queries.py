@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundstage.llm import fingerprints, minhash, mixing, neighbours, ngram, pieces, quality, suffix_dedup, token_files, toxicity
-from soundstage.session import materialize, read_table
+from soundstage.llm import fingerprints, minhash, mixing, neighbours, ngram, phrases, pieces, quality, quality_rules, suffix_dedup, token_files, toxicity, vector_codes
+from soundstage.session import materialize, read_table, stored
 
 
 def _fold(folds: int) -> Column:
@@ -102,3 +102,29 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     decoded = pieces.decode(pieces.encode(docs, table), table)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def vector_codes_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's code, its error and that of all vectors with its label."""
+    coded, books = vector_codes.encode(read_table(spark, sf_dir, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.concat_ws("", digits).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest two- and three-word phrases of each language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def documents_by_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's rule measures and whether it is kept; a third of the labels is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality_rules.fit(docs, read_table(spark, sf_dir, "labels").where(_fold(3) != 1))
+    judged = quality_rules.apply_rules(docs, model)
+    return judged.select(
+        "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "score", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out")
+    )
