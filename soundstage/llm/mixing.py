@@ -63,6 +63,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     are replaced.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("pass", "position")])
+    # Other columns step aside while the schedule is worked out, whatever their names.
+    own = [c if c.lower() in ("doc_id", "source", "text") else f"__own{i}" for i, c in enumerate(docs.columns)]
+    names, docs = docs.columns, docs.toDF(*own)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     row_key = F.xxhash64("doc_id", "text")
     counted = docs.agg(F.sum(words)).first()[0] or 0
@@ -98,7 +101,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     split = split.withColumn("__last", F.coalesce(F.sum("__tokens").over(inside), F.lit(0)) < F.col("room"))
 
     drawn = full.unionByName(split).withColumn("pass", F.explode(F.sequence(F.lit(1), (F.col("whole") + F.col("__last").cast("int")).cast("int"))))
-    return drawn.withColumn("position", _position(row_key)).select(*docs.columns, "pass", "position")
+    return drawn.withColumn("position", _position(row_key)).select(
+        *[F.col(c).alias(name) for c, name in zip(own, names)], "pass", "position"
+    )
 
 
 def _position(row_key: Column) -> Column:

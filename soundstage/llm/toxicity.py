@@ -9,11 +9,13 @@ from soundstage.llm.compression import fit, labelled_sample, score_texts
 
 #: Bytes of a window: short, as a text may hold a single insult.
 WINDOW = 64
+#: Labelled texts of each class to learn from, and characters read of each.
+PER_CLASS, CHARS = 4000, 65536
 #: From this score on a text counts as toxic.
 THRESHOLD = 0.7
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, chars: int = 65536) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, chars: int = CHARS) -> DataFrame:
     """`docs` with `score`: the probability that the whole text is toxic.
 
     `labels` holds doc_id and toxic (1 or 0) of the rows to learn from.  The
@@ -27,5 +29,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, ch
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` whose text scores below `threshold`, with their own columns."""
-    scored = score_toxicity(docs.select("*", F.lit(0.0).alias("__toxic")).drop("__toxic"), labels)
-    return scored.where(F.col("score") < threshold).select(*docs.columns)
+    texts, toxic = labelled_sample(docs, labels, "toxic", PER_CLASS, CHARS)
+    scored = score_texts(docs, fit(texts, toxic, WINDOW), "__toxicity")
+    return scored.where(F.col("__toxicity") < threshold).select(*docs.columns)
