@@ -16,6 +16,10 @@ from soundstage.llm import minhash, mixing, pieces, suffix_dedup, toxicity
 from soundstage.session import read_table, scratch_path
 
 
+#: Bytes from which a passage counts as repeated: some 35 words.
+PASSAGE = 200
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't count as toxic."""
     return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
@@ -27,14 +31,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that occur anywhere else."""
-    cut = suffix_dedup.remove_repeats(docs)
+    """Documents without the strings of `PASSAGE` bytes that occur anywhere else."""
+    cut = suffix_dedup.remove_repeats(docs, PASSAGE)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mixture reads them: once or twice, rare sources more often."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Documents as often as the mixture reads them, once or twice and rare sources more
+    often, stored in the order in which it reads them."""
+    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
