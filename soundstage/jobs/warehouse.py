@@ -266,10 +266,12 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def bucketed_time_join(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+def bucketed_time_join(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Facts joined to the calendar on start_time, both stored bucketed by
     start_time into the same number of buckets, so the join reads matching
-    buckets without shuffling either table."""
+    buckets without shuffling either table.  Unless given, there are as many buckets as
+    the session has shuffle partitions."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = star_jobs.star_tables(spark, folder)
     wh = Warehouse.fresh(spark, "bucketed")
     facts = write_bucketed(tables["songplays"], wh.qualified("songplays_by_time"), "start_time", buckets)
