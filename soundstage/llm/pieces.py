@@ -10,8 +10,9 @@ folder, which workers map into memory to encode texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from soundstage.llm.shared_files import SortedStore, shared_folder
 from soundstage.llm.text import prefix_hashes, span_hashes, steps
 
 SPACE = "▁"
-#: Characters after which a word without a space is cut.
+#: Characters of a word that are looked up in one row; a longer word takes several.
+ROW = 48
+#: Characters after which a word without a space is cut if the model has probabilities.
 LONGEST_WORD = 48
+#: Characters from which a word is merged by itself.
+LONG_MERGE = 256
 #: Edges of lattices that are merged at once.
 EDGES = 1 << 19
 #: Stands for no piece.
@@ -71,12 +76,12 @@ class PieceTable:
         return out
 
 
-def _words(column: pa.Array, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _words(column: pa.Array, joined: np.ndarray, cut: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all texts, each after a space, the starts and ends of their words, and the len + 1 offsets of each text's words.
 
-    A word ends where no piece reaches across, so cutting there costs nothing; a
-    longer one is cut after LONGEST_WORD characters.  An empty text has no word.
-    U+2581 counts as a space.
+    A word ends where no piece reaches across, so cutting there costs nothing; with
+    `cut`, a longer one ends after LONGEST_WORD characters too.  An empty text has no
+    word.  U+2581 counts as a space.
     """
     texts = [(" " + t.replace(SPACE, " ")).encode() if t else b"" for t in column.to_pylist()]
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -87,7 +92,7 @@ def _words(column: pa.Array, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(data))[: len(start)]
     long = np.flatnonzero(end - start > LONGEST_WORD)
-    if len(long):
+    if cut and len(long):
         characters = np.cumsum((data & 0xC0) != 0x80)
         cuts = [start]
         for s, e in zip(start[long], end[long], strict=True):
@@ -115,6 +120,32 @@ def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
         yield [np.concatenate(c) for c in zip(*held, strict=True)]
 
 
+def _merge_long(known: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where pieces begin after merging in one long word; its pairs wait in a heap."""
+    n, heap = len(known), []
+    end, before, begins = list(range(1, n + 1)), list(range(-1, n - 1)), [True] * n
+
+    def offer(first: int) -> None:
+        second = end[first]
+        if second < n and end[second] - first < known.shape[1]:
+            piece = known[first, end[second] - first]
+            if piece != _NONE:
+                heappush(heap, (int(rank[piece]), first, second, end[second]))
+
+    for first in range(n):
+        offer(first)
+    while heap:
+        _, first, second, last = heappop(heap)
+        if begins[first] and begins[second] and end[first] == second and end[second] == last:
+            begins[second], end[first] = False, last
+            if last < n:
+                before[last] = first
+            offer(first)
+            if first:
+                offer(before[first])
+    return np.array(begins)
+
+
 def _merge(known: np.ndarray, size: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Where pieces begin after merging, in words of `size` characters that follow each other.
 
@@ -124,7 +155,10 @@ def _merge(known: np.ndarray, size: np.ndarray, rank: np.ndarray) -> np.ndarray:
     ends = np.cumsum(size)
     word = np.repeat(np.arange(len(size)), size)
     begins = np.ones(len(word), dtype=bool)
-    at = np.arange(len(word))
+    long = size > LONG_MERGE
+    for start, end in zip((ends - size)[long], ends[long], strict=True):
+        begins[start:end] = _merge_long(known[start:end], rank)
+    at = np.flatnonzero(~long[word])
     while len(at) > 1:
         pair = np.flatnonzero(word[at[:-1]] == word[at[1:]])
         end = np.minimum(np.append(at, (len(word), len(word)))[pair + 2], ends[word[at[pair]]])
@@ -144,8 +178,8 @@ def _merge(known: np.ndarray, size: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return begins
 
 
-def _merged(edges: DataFrame, table: PieceTable, longest: int) -> DataFrame:
-    """Each word's pieces by merging, from the edges of its lattice: key and ids."""
+def _merged(edges: DataFrame, table: PieceTable, longest: int, finish: Callable | None, schema: str) -> DataFrame:
+    """Each word's pieces by merging, from the edges of its lattice: what `finish` makes of key and ids."""
     rank = np.zeros(max(i for i, _, _ in table.pieces) + 1, dtype=np.int64)
     rank[[i for i, _, _ in table.pieces]] = np.unique([-s for _, _, s in table.pieces], return_inverse=True)[1]
 
@@ -161,30 +195,34 @@ def _merged(edges: DataFrame, table: PieceTable, longest: int) -> DataFrame:
             offsets = np.searchsorted(begins, np.concatenate(([0], np.cumsum(size)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], names=["key", "ids"])
 
-    return edges.select("key", "start", "length", "id").sortWithinPartitions("key").mapInArrow(run, "key long, ids array<int>")
+    return edges.select("key", "start", "length", "id").sortWithinPartitions("key").mapInArrow(lambda batches: finish(run(batches)) if finish else run(batches), schema)
 
 
-def segment(words: DataFrame, table: PieceTable) -> DataFrame:
+def segment(words: DataFrame, table: PieceTable, finish: Callable | None = None, schema: str = "key long, ids array<int>") -> DataFrame:
     """The pieces of each `word` (spaces as U+2581), by the word's own number `key`: key and ids.
 
     A character that is in no piece appears as its negative code point.  Without
     merges, the way with the best sum of scores wins, and of equal ones that with the
-    longer last piece.  All rows of a key must be in one partition.
+    longer last piece.  All rows of a key must be in one partition.  `finish` may turn
+    the Arrow batches of the result into others of `schema` before they leave the worker.
     """
     spark = words.sparkSession
     # NUL has no negative code point, so it is spelt here.
     pieces = [(p, i, s) for i, p, s in table.pieces] + [("\0", table.byte_ids[0], table.unknown)]
     pieces = spark.createDataFrame(pieces, "piece string, id int, score double")
     longest = max(len(p) for _, p, _ in table.pieces)
-    size = F.length("word")
-    parts = words.select("key", "word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    parts = parts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start")))).alias("length"))
-    parts = parts.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
+    # A row has the pieces that begin in its first ROW characters, so that a long word isn't copied for each of its own.
+    row = lambda at: F.struct(at.alias("at"), F.substring("word", at + 1, F.lit(ROW + longest - 1)).alias("row"))
+    rows = words.where("word <> ''").select("key", F.inline(F.transform(F.sequence(F.lit(0), F.length("word") - 1, F.lit(ROW)), row)))
+    size = F.length("row")
+    parts = rows.select("*", F.explode(F.sequence(F.lit(0), F.least(size, F.lit(ROW)) - 1)).alias("own"))
+    parts = parts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("own")))).alias("length"))
+    parts = parts.select("key", (F.col("at") + F.col("own")).alias("start"), "length", F.substring("row", F.col("own") + 1, F.col("length")).alias("piece"))
     # The piece table is a model's vocabulary: bounded whatever the texts.  Spark finds whole numbers faster than strings.
     pieces = pieces.select(F.xxhash64("piece").alias("hash"), F.col("piece").alias("known"), "id", "score")
     edges = parts.join(F.broadcast(pieces), F.xxhash64("piece") == F.col("hash"), "left").where("piece = known OR length = 1")
     if table.merges:
-        return _merged(edges.withColumn("id", F.coalesce("id", -F.ascii("piece"))), table, longest)
+        return _merged(edges.withColumn("id", F.coalesce("id", -F.ascii("piece"))), table, longest, finish, schema)
     edge = F.struct(
         (F.col("start") + F.col("length")).alias("end"), "start",
         F.coalesce("score", F.lit(table.unknown)).alias("score"), F.coalesce("id", -F.ascii("piece")).alias("id"),
@@ -199,7 +237,8 @@ def segment(words: DataFrame, table: PieceTable) -> DataFrame:
         return F.when(known.isNull(), F.concat(best, reached)).otherwise(better)
 
     nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return lattice.select("key", F.aggregate("edges", nothing, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    found = lattice.select("key", F.aggregate("edges", nothing, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    return found.mapInArrow(finish, schema) if finish else found
 
 
 def _bytes_of(ids: np.ndarray, size: np.ndarray, byte_ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -220,12 +259,12 @@ def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
     spark: SparkSession = docs.sparkSession
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     store = SortedStore(shared_folder(spark, "pieces"), "words", buckets)
-    joined = table.joined
+    joined, cut = table.joined, not table.merges
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
         for batch in steps(batches, "text"):
-            data, start, end, _ = _words(batch.column("text"), joined)
+            data, start, end, _ = _words(batch.column("text"), joined, cut)
             hashes, at = np.unique(span_hashes(prefix_hashes(data), start, end), return_index=True)
             place = np.searchsorted(seen, hashes)
             new = np.append(seen, np.uint64(0))[place] != hashes
@@ -257,22 +296,17 @@ def store_words(docs: DataFrame, table: PieceTable) -> SortedStore:
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text <> ''")
     # Dealt by key once; neither dropping repeats nor grouping edges moves words again.
     words = texts.mapInArrow(distinct, "key long, word string").repartition("key").distinct()
-    segment(words, table).mapInArrow(pack, "bucket long, keys binary, size binary, ids binary").groupBy("bucket").applyInArrow(write, "words long").agg(F.sum("words")).collect()
+    segment(words, table, pack, "bucket long, keys binary, size binary, ids binary").groupBy("bucket").applyInArrow(write, "words long").agg(F.sum("words")).collect()
     return store
 
 
-def encode(docs: DataFrame, table: PieceTable, column: str = "piece_ids") -> DataFrame:
-    """`docs` with the piece ids of each whole text; none for null and empty texts.
-
-    An existing column of that name, in any case, is replaced.
-    """
-    docs = docs.drop(*[c for c in docs.columns if c.lower() == column.lower()])
-    store, joined = store_words(docs, table), table.joined
-    schema = docs.select("*", F.array().cast("array<int>").alias(column)).schema
+def _encoder(store: SortedStore, table: PieceTable, column: str) -> Callable:
+    """A function that adds the piece ids of `text` to Arrow batches."""
+    joined, cut = table.joined, not table.merges
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
-            data, start, end, words = _words(batch.column("text").cast(pa.string()), joined)
+            data, start, end, words = _words(batch.column("text").cast(pa.string()), joined, cut)
             keys, back = np.unique(span_hashes(prefix_hashes(data), start, end), return_inverse=True)
             place, size = store.find(keys, "place", "size")
             bucket = store.bucket(keys)
@@ -289,13 +323,11 @@ def encode(docs: DataFrame, table: PieceTable, column: str = "piece_ids") -> Dat
             offsets = np.concatenate(([0], ends))[words].astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))], names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(run, schema)
+    return run
 
 
-def decode(docs: DataFrame, table: PieceTable, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """`docs` with the text that piece ids stand for; null ids give an empty text."""
-    docs = docs.drop(*[c for c in docs.columns if c.lower() == text.lower()])
-    schema = docs.select("*", F.lit("").alias(text)).schema
+def _decoder(table: PieceTable, column: str, text: str) -> Callable:
+    """A function that adds the text of piece ids to Arrow batches."""
     content = {i: p.replace(SPACE, " ").encode() for i, p, _ in table.pieces} | {i: bytes([b]) for b, i in enumerate(table.byte_ids)}
     content = [content.get(i, b"") for i in range(max(content) + 1)]
     pool = np.frombuffer(b"".join(content), dtype=np.uint8)
@@ -313,4 +345,33 @@ def decode(docs: DataFrame, table: PieceTable, column: str = "piece_ids", text:
                 texts.append(pool[take].tobytes()[1:].decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
-    return docs.mapInArrow(run, schema)
+    return run
+
+
+def _without(docs: DataFrame, *names: str) -> DataFrame:
+    """`docs` without the columns of these names, in any case."""
+    return docs.drop(*[c for c in docs.columns if c.lower() in {n.lower() for n in names}])
+
+
+def encode(docs: DataFrame, table: PieceTable, column: str = "piece_ids") -> DataFrame:
+    """`docs` with the piece ids of each whole text; none for null and empty texts.
+
+    An existing column of that name, in any case, is replaced.
+    """
+    docs = _without(docs, column)
+    schema = docs.select("*", F.array().cast("array<int>").alias(column)).schema
+    return docs.mapInArrow(_encoder(store_words(docs, table), table, column), schema)
+
+
+def decode(docs: DataFrame, table: PieceTable, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
+    """`docs` with the text that piece ids stand for; null ids give an empty text."""
+    docs = _without(docs, text)
+    return docs.mapInArrow(_decoder(table, column, text), docs.select("*", F.lit("").alias(text)).schema)
+
+
+def encode_and_decode(docs: DataFrame, table: PieceTable, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
+    """What `decode` makes of `encode`, in one pass through the workers."""
+    docs = _without(docs, column, text)
+    schema = docs.select("*", F.array().cast("array<int>").alias(column), F.lit("").alias(text)).schema
+    encoded, decoded = _encoder(store_words(docs, table), table, column), _decoder(table, column, text)
+    return docs.mapInArrow(lambda batches: decoded(encoded(batches)), schema)

@@ -100,7 +100,7 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     table = pieces.PieceTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    decoded = pieces.decode(pieces.encode(docs, table), table)
+    decoded = pieces.encode_and_decode(docs, table)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

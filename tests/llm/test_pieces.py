@@ -7,7 +7,7 @@ import random
 
 from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
-from soundstage.llm.pieces import LONGEST_WORD, SPACE, PieceTable, decode, encode, segment
+from soundstage.llm.pieces import LONG_MERGE, LONGEST_WORD, SPACE, PieceTable, decode, encode, encode_and_decode, segment
 
 PIECES = ["▁", "a", "b", "c", "ab", "bc", "▁a", "abc", "▁▁", "ca", "é"]
 TABLE = PieceTable([(300 + i, p, -1.0 - 0.37 * ((i * 7) % 11)) for i, p in enumerate(PIECES)], list(range(256)))
@@ -39,6 +39,7 @@ def test_texts_survive_a_round_trip(spark):
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, PIECE_IDS string")
     rows = decode(encode(docs, TABLE), TABLE).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [t or "" for t in texts]
+    assert encode_and_decode(docs, TABLE).orderBy("doc_id").collect() == rows
     assert encode(docs.limit(0), TABLE).count() == 0
 
 
@@ -55,6 +56,8 @@ def test_merged_pieces_are_those_of_the_library(spark, tmp_path):
     path = tmp_path / "merges.model"
     path.write_bytes(model.getvalue())
     texts += ["", "  thin  ", "a\0b", "é日本 x", "tins\u2581tin", "\r\n\t"]
+    # Runs without any space, shorter and longer than those that are merged together.
+    texts += ["".join(r.choice(stems) for _ in range(k)) for k in (15, 40, LONG_MERGE)] + ["s" * 200, "s" * 999, "tin" * 90]
     rows = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PieceTable.load(str(path))).collect()
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
     assert {row.doc_id: row.piece_ids for row in rows} == dict(enumerate(expected))
