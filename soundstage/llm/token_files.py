@@ -28,11 +28,17 @@ MAGIC = b"WVLT0001"
 #: Ids in a file, about; a longer document has a file of its own.
 FILE_TOKENS = 4_000_000
 #: Distinct words that a worker remembers the ids of.
-CACHE = 800_000
+CACHE = 2_000_000
+#: Words that the tokenizer gets as one text.
+TOGETHER = 256
 
-_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER, _MARK, _ACCENTED = (np.zeros(256, dtype=bool) for _ in range(3))
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-_MARK[list(b".,;:!?")] = True
+# Neither the apostrophe, which belongs to contractions, nor what special tokens are written with.
+_MARK[list(b'!"#$%&()*+,-./:;=?@[]^_`{}~')] = True
+# The second bytes of the letters from U+00C0 to U+00FF; the first is 0xC3.
+_ACCENTED[0x80:0xC0] = True
+_ACCENTED[[0x97, 0xB7]] = False
 
 
 class WaveletMatrix:
@@ -132,8 +138,9 @@ def read_file(path: str) -> tuple[WaveletMatrix, list[int | None], list[int]]:
 class WordEncoder:
     """Ids of texts by a tokenizer that drops white space and never joins letters to punctuation.
 
-    Words are cut where ASCII letters meet a full stop, comma or the like.  Every
-    distinct part is encoded once and remembered.
+    Words are cut where Latin letters meet a full stop, comma or the like.  Every
+    distinct part is encoded once and remembered.  The tokenizer gets many parts at
+    once, with a special token between them that it never joins to its neighbours.
     """
 
     def __init__(self, path: str):
@@ -141,35 +148,56 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, bytes] = {}
+        special = self.tokenizer.get_added_tokens_decoder().items()
+        self.between = next(((i, t.content) for i, t in special if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
+        # Of the known words: sorted hashes, how many ids each has, and where they begin in `ids`.
+        self.keys, self.ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
+        self.size, self.place = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many belong to each."""
+        mark, text = self.between or (-1, "")
+        together = TOGETHER
+        if not text or any(text in w for w in words):  # such a word would be taken for several
+            mark, together = -1, 1
+        texts = [text.join(words[k : k + together]) for k in range(0, len(words), together)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array([*e.ids, mark], dtype=np.int64) for e in encoded])
+        size = np.diff(np.concatenate(([-1], np.flatnonzero(ids == mark)))) - 1
+        return ids[ids != mark].astype(np.uint32), size
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids and how many belong to each."""
         data, offsets = utf8(column)
         start, end, _ = word_spans(data, offsets)
-        letter, mark = _LETTER[data], _MARK[data]
-        meets = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        mark, ends = _MARK[data], _LETTER[data]
+        begins = ends.copy()
+        accented = (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+        begins[:-1] |= accented
+        ends[1:] |= accented
+        meets = (ends[:-1] & mark[1:]) | (mark[:-1] & begins[1:])
         meets[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
         cuts = np.flatnonzero(meets) + 1
         start, end = np.sort(np.concatenate((start, cuts))), np.sort(np.concatenate((end, cuts)))
         words = np.searchsorted(start, offsets)
         hashes, first, back = np.unique(span_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        found = [self.known.get(k) for k in keys]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if new:
-            raw, at = data.tobytes(), first[new]
-            texts = [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            for i, e in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                found[i] = np.array(e.ids, dtype=np.uint32).tobytes()
-                if len(self.known) < CACHE:
-                    self.known[keys[i]] = found[i]
-        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
-        size = np.array([len(f) // 4 for f in found], dtype=np.int64)
-        place = (np.cumsum(size) - size)[back]
+        at = np.searchsorted(self.keys, hashes)
+        known = np.append(self.keys, np.uint64(0))[at] == hashes
+        known &= at < len(self.keys)
+        size, place = np.zeros((2, len(hashes)), dtype=np.int64)
+        size[known], place[known] = self.size[at[known]], self.place[at[known]]
+        ids, new = self.ids, np.flatnonzero(~known)
+        if len(new):
+            raw = data.tobytes()
+            fresh, size[new] = self._encode([raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+            place[new] = len(ids) + np.cumsum(size[new]) - size[new]
+            ids = np.concatenate((ids, fresh))
+            if len(self.keys) + len(new) <= CACHE:
+                self.keys, self.size, self.place = (np.insert(old, at[new], x[new]) for old, x in ((self.keys, hashes), (self.size, size), (self.place, place)))
+                self.ids = ids
         size = size[back]
         ends = np.cumsum(size)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(place - (ends - size), size)
+        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(place[back] - (ends - size), size)
         return ids[take], np.diff(np.concatenate(([0], ends))[words])
 
 

@@ -27,7 +27,7 @@ def test_wavelet_matrix_answers_like_a_list():
 def test_files_hold_every_text_in_order(spark):
     from tokenizers import Tokenizer
 
-    texts = ["The cat's hat,  isn't\tÉtÉ!", None, "", " \n ", "a" * 300, "<|endoftext|> é 1234", "the the the", "word " * 900, "日本語 text", "Don't.stop,it's a.'s x.<|endoftext|>,y", "...a!!b?c a.1,b2:c"]
+    texts = ["The cat's hat,  isn't\tÉtÉ!", None, "", " \n ", "a" * 300, "<|endoftext|> é 1234", "the the the", "word " * 900, "日本語 text", "Don't.stop,it's a.'s x.<|endoftext|>,y", "...a!!b?c a.1,b2:c", "é,É.×;÷ ß$$$e\u0301,=\u0338x &'s'&s re-é's_(ü)"]
     docs = spark.createDataFrame([(100 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = sorted(read_documents(write_tokens(docs, TOKENIZER, file_tokens=50)).collect(), key=lambda r: r.doc_id)
     whole, start = Tokenizer.from_file(TOKENIZER), 0
