@@ -103,13 +103,16 @@ def top_artists(spark: SparkSession, folder: str) -> DataFrame:
     return _top(per_artist, [F.desc("plays"), F.asc("artist_id")], 10, ["artist_id", "plays", "songs"])
 
 
+def region_code(location: str) -> Column:
+    """The text after a location's last ', '; NULL without one."""
+    return F.when(F.locate(", ", F.col(location)) > 0, F.substring_index(location, ", ", -1))
+
+
 def plays_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Matched plays and distinct listeners per region code: the text after the
     last ', ' of the listener's location."""
     facts = star_jobs.fact_songplays(spark, folder).where(F.col("song_id").isNotNull())
-    loc = F.col("location")
-    region = F.when(F.locate(", ", loc) > 0, F.substring_index(loc, ", ", -1))
-    return facts.groupBy(region.alias("region")).agg(
+    return facts.groupBy(region_code("location").alias("region")).agg(
         F.count("*").alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
 

@@ -148,6 +148,15 @@ def rematch_songplays(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [df.withColumn("action", F.lit(action)) for action, df in parts])
 
 
+def resolve_double_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove facts that credit a play to another artist's song of the same title and
+    length: every fact stored before, with ``action`` kept or removed."""
+    wh, events, songs = _loaded(spark, folder)
+    removed = corrections.resolve_double_matches(wh, events, songs)
+    kept = wh.table("songplays").select(*star.PAYLOAD)
+    return kept.withColumn("action", F.lit("kept")).unionByName(removed.withColumn("action", F.lit("removed")))
+
+
 def erase_cancelled_users(spark: SparkSession, folder: str) -> DataFrame:
     """Erase everyone who confirmed a cancellation, then load the same log again:
     rows deleted from each table, and rows it holds after the second load."""

@@ -1,4 +1,4 @@
-"""Corrections of what a warehouse already holds: late songs, erased users.
+"""Corrections of what a warehouse already holds: late songs, erased users, double matches.
 
 Appends alone leave an unmatched fact beside the matched one that a late song
 brings, and cannot delete.  The steps here replace the fact table's affected dates
@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.lookup import with_match, without_match
+from ..operators.lookup import rounded_lookup, with_match, without_match
 from ..session import materialize
 from . import star, storage
-from .warehouse import ERASED_USERS, Warehouse
+from .warehouse import ERASED_USERS, WRONG_FACTS, Warehouse
 
 _BY = {"exact": ("song", "title"), "rounded": ("length", "duration")}
 
@@ -52,12 +52,13 @@ def rematch(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, late: D
     plays = star.played(warehouse.without_erased(events, "userId"))
     songs = catalog.select(*late.columns).unionByName(late)
     hits = materialize(with_match(plays, late, **_BY))
-    found, bare = star.facts_of(hits, songs), star.unmatched_facts(hits)
+    dates = storage.dates_of(hits, F.to_date("start_time"))
+    found, bare = warehouse.without_wrong(star.facts_of(hits, songs), dates), star.unmatched_facts(hits)
     # An event without any match may give the same unmatched row, which then stays.
     own = [c for c in star.PAYLOAD if c not in ("song_id", "artist_id")]
     alike = plays.join(bare, _same(plays, bare, own), "left_semi")
     needed = star.unmatched_facts(without_match(alike, songs, **_BY)).unionByName(found)
-    stored = warehouse.facts_on(storage.dates_of(hits, F.to_date("start_time"))).select(*star.PAYLOAD)
+    stored = warehouse.facts_on(dates).select(*star.PAYLOAD)
     removed = materialize(bare.intersect(stored).subtract(needed))
     added = materialize(found.subtract(stored))
     change_facts(warehouse, added, removed)
@@ -108,6 +109,43 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> dict[str, int]:
     return {"songplays": sum(r["count"] for r in per_date), "users": gone}
 
 
+def doubtful_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Facts that only matches with another artist's song give, though the event's own
+    artist has a matching song too.
+
+    An event whose artist has none, or that names no artist, keeps all its matches.
+    """
+    key = ["song", "length", "artist"]
+    catalog = songs.select("title", "duration", "song_id", "artist_id", "artist_name").distinct()
+    plays = star.played(events, "artist").where("song IS NOT NULL AND length IS NOT NULL")
+    own = F.col("artist_name") == F.col("artist")
+    sure = rounded_lookup(plays.select(*key).distinct(), catalog, **_BY, right_cols=("artist_name",)).where(own)
+    sure = sure.select(*key, F.lit(True).alias("sure")).distinct()
+    matches = rounded_lookup(plays, catalog, **_BY, right_cols=("song_id", "artist_id", "artist_name")).join(sure, key, "left")
+    wrong = F.coalesce(F.col("sure") & ~F.coalesce(own, F.lit(False)), F.lit(False))
+    # Another event may give the same fact rightly; then it isn't wrong.
+    facts = matches.groupBy(*star.PAYLOAD).agg(F.min(wrong).alias("wrong")).where("wrong")
+    return facts.select(*star.PAYLOAD)
+
+
+def resolve_double_matches(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Delete the stored facts that are ``doubtful_matches`` of the staged ``events`` and
+    ``songs`` behind them; returns these facts.
+
+    They first go on the warehouse's list of wrong facts, which every load reads, so
+    loading the same events again doesn't bring them back.  Other facts keep their ids.
+    """
+    table = warehouse.qualified(WRONG_FACTS)
+    doubtful = materialize(doubtful_matches(warehouse.without_erased(events, "userId"), songs))
+    dates = storage.dates_of(doubtful, F.to_date("start_time"))
+    removed = materialize(warehouse.facts_on(dates).select(*star.PAYLOAD).intersect(doubtful))
+    types = ", ".join(f"`{c}` {t}" for c, t in removed.dtypes)
+    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({types}) USING parquet")
+    materialize(warehouse.without_wrong(removed, dates)).write.insertInto(table)
+    change_facts(warehouse, removed.limit(0), removed)
+    return removed
+
+
 def merge_songs(stored: DataFrame, delivered: DataFrame, order: list[str]) -> DataFrame:
     """The catalog after a delivery.  A delivered song replaces every stored version of
     its ``song_id`` as a whole, NULLs included; of several deliveries of one song the

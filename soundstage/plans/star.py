@@ -27,8 +27,9 @@ def match_events(staged_events: DataFrame, staged_songs: DataFrame, song_cols=("
     )
 
 
-def played(staged_events: DataFrame) -> DataFrame:
-    """What events say about themselves in the fact table, with the song and length to match by."""
+def played(staged_events: DataFrame, *more: str) -> DataFrame:
+    """What events say about themselves in the fact table, with the song and length to match by
+    and any ``more`` columns of the events."""
     return staged_events.select(
         "song",
         "length",
@@ -38,6 +39,7 @@ def played(staged_events: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *more,
     )
 
 

@@ -68,11 +68,12 @@ def dates_of(rows: DataFrame, day: str | Column) -> list[_dt.date | None]:
     return [r[0] for r in rows.select(day).distinct().collect()]
 
 
-def on_dates(day: str, dates: list[_dt.date | None]) -> Column:
+def on_dates(day: str | Column, dates: list[_dt.date | None]) -> Column:
     """True for rows whose ``day`` is one of ``dates``, NULL included if listed."""
+    day = F.col(day) if isinstance(day, str) else day
     known = [d for d in dates if d is not None]
-    among = F.col(day).isin(known) if known else F.lit(False)
-    return among | F.col(day).isNull() if None in dates else among
+    among = day.isin(known) if known else F.lit(False)
+    return among | day.isNull() if None in dates else among
 
 
 def append_by_date(table: str, rows: DataFrame, day: str) -> None:

@@ -39,6 +39,8 @@ from . import star, storage
 #: The fact table's partition column: the date of ``start_time``.
 FACT_DAY = "start_date"
 ERASED_USERS = "erased_users"
+#: Facts that a correction found wrong and that loads leave out.
+WRONG_FACTS = "wrong_songplays"
 
 _NEXT_ID = "soundstage.next_songplay_id"
 _TIMES_COVER = "soundstage.times_cover_ids_below"
@@ -208,6 +210,13 @@ class Warehouse:
         erased = self.table(ERASED_USERS).select(F.col("user_id").alias(user)).distinct()
         return rows.join(erased, user, "left_anti").select(*rows.columns)
 
+    def without_wrong(self, facts: DataFrame, dates: list) -> DataFrame:
+        """The distinct ``facts``, all from ``dates``, that no correction found wrong."""
+        if not self.spark.catalog.tableExists(f"{self.db}.{WRONG_FACTS}"):
+            return facts
+        wrong = self.table(WRONG_FACTS).where(storage.on_dates(F.to_date("start_time"), dates))
+        return facts.select(*star.PAYLOAD).subtract(wrong.select(*star.PAYLOAD))
+
     def append_new(self, candidates: DataFrame, name: str, **prune) -> tuple[DataFrame, int]:
         """Append the rows that the table lacks; returns them and their number."""
         cols = [c for c, _ in S.STAR_TABLES[name]]
@@ -255,6 +264,7 @@ class Warehouse:
         return with_surrogate_key(facts, "songplay_id", start, materialized=True)
 
     def _append_facts(self, candidates: DataFrame, dates: list) -> tuple[DataFrame, int]:
+        candidates = self.without_wrong(candidates, dates)
         added = materialize(new_rows(candidates.select(*star.PAYLOAD), self.facts_on(dates)))
         n = added.count()
         if n:

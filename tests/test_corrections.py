@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import collections
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +113,30 @@ def test_every_fact_has_one_wide_row_with_whole_versions(spark, log):
         assert (r.song_id, r.title, r.duration) in songs or r.song_id is None and r.title is None
         assert (r.artist_id, r.artist_name) in artists or r.artist_id is None and r.artist_name is None
         assert r.start_time is None or (r.hour, r.weekday) == (r.start_time.hour, r.start_time.isoweekday() % 7)
+
+
+def test_plays_keep_only_their_own_artists_songs(spark, log, monkeypatch):
+    _, events, songs = log
+    wh = loaded(spark, log)
+    before = rows(wh.table("songplays").collect())
+    half_up = lambda x: x.quantize(Decimal("0.001"), ROUND_HALF_UP)
+    catalog = collections.defaultdict(set)
+    for s in songs.where("title IS NOT NULL AND duration IS NOT NULL").collect():
+        catalog[s.title, half_up(Decimal(s.duration))].add((s.song_id, s.artist_id, s.artist_name))
+    want = set()
+    for e in star.star.played(events, "artist").distinct().collect():
+        found = catalog.get((e.song, half_up(Decimal(e.length))), set()) if e.song is not None and e.length is not None else set()
+        own = {m for m in found if e.artist is not None and m[2] == e.artist}
+        for song_id, artist_id, _ in own or found or {(None, None, None)}:
+            fact = e.asDict() | {"song_id": song_id, "artist_id": artist_id}
+            want.add(tuple(fact[c] for c in star.star.PAYLOAD))
+    with monkeypatch.context() as patch:
+        stop_after(patch, 0)
+        with pytest.raises(Stopped):
+            corrections.resolve_double_matches(wh, events, songs)
+    removed = corrections.resolve_double_matches(wh, events, songs).count()
+    after = rows(wh.table("songplays").collect())
+    assert removed and rows(r[1:] for r in after) == rows(want)
+    assert not after - before and sum(before.values()) - sum(after.values()) == removed
+    assert set(wh.load(events, songs).rows_added.values()) == {0}
+    assert corrections.resolve_double_matches(wh, events, songs).count() == 0
