@@ -74,7 +74,9 @@ def replace_days(warehouse: Warehouse, events: DataFrame, songs: DataFrame, days
     """
     events = warehouse.without_erased(events, "userId")
     facts = materialize(star.build_songplays(events, songs))
-    there = warehouse.facts_on(storage.dates_of(facts, F.to_date("start_time"))).select(*star.PAYLOAD)
+    dates = storage.dates_of(facts, F.to_date("start_time"))
+    facts = warehouse.without_wrong(facts, dates)
+    there = warehouse.facts_on(dates).select(*star.PAYLOAD)
     added = materialize(facts.subtract(there))
     removed = materialize(warehouse.facts_on(days).select(*star.PAYLOAD).subtract(facts))
     change_facts(warehouse, added, removed)

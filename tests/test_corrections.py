@@ -140,3 +140,5 @@ def test_plays_keep_only_their_own_artists_songs(spark, log, monkeypatch):
     assert not after - before and sum(before.values()) - sum(after.values()) == removed
     assert set(wh.load(events, songs).rows_added.values()) == {0}
     assert corrections.resolve_double_matches(wh, events, songs).count() == 0
+    days = [d for d in storage.dates_of(wh.table("songplays"), F.to_date("start_time")) if d is not None]
+    assert [df.count() for df in corrections.replace_days(wh, events, songs, days)] == [0, 0]
