@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -213,3 +214,20 @@ def test_word_model_looks_two_words_back(spark):
     asked = [*texts[:20], "red fox slept", "fox xyz the river", "", "tree"]
     expected = [sum(math.log10(chance(t)) for t in zip(padded(a), padded(a)[1:], padded(a)[2:])) for a in asked]
     assert np.allclose(model.score(pa.array(asked))[3], expected)
+
+
+def test_word_model_gives_the_same_scores_however_many_tasks_share_it(spark, monkeypatch, tmp_path):
+    r = random.Random(11)
+    rows = [(i, " ".join(r.choice(WORDS) if r.random() < 0.7 else f"w{r.randrange(3000)}" for _ in range(60))) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (None, "the river"), (7, None)], "doc_id long, text string")
+    monkeypatch.setattr(ngram, "shared_folder", lambda *_: tempfile.mkdtemp(dir=tmp_path))
+    found = []
+    for tokens in (10**6, 1000):
+        monkeypatch.setattr(ngram, "BUCKET", tokens)
+        found.append(sorted(ngram.score_texts(docs, F.col("doc_id") % 7 != 2).collect(), key=str))
+    one, many = found
+    assert len(one) == 402 and [row[:5] for row in one] == [row[:5] for row in many]
+    assert np.allclose([row.score for row in one], [row.score for row in many], rtol=1e-12)
+    # A task reads its own tokens, not everybody's counts: with one bucket there are no more than these files.
+    stored = [f for f in tmp_path.rglob("tokens-*-data.npy")]
+    assert len(stored) > 10 and sum(f.stat().st_size for f in stored) < 2 * 8 * 61 * 402 + 200 * len(stored)
