@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.keys import with_surrogate_key
+from ..session import materialize
 from . import star as star_jobs
 from .reports import PLAY_PAGE, distinct_events, known_user, listen_log
 
@@ -38,7 +39,8 @@ def user_features(log: DataFrame) -> DataFrame:
     events per session and distinct titles per play.
 
     Cancellation pages are left out, and no feature depends on when a user
-    was last seen, so the cancellation itself does not leak into them.
+    was last seen, so the cancellation itself does not leak into them.  The rows
+    are stored, because every step of a model's training reads them again.
     """
     ev = distinct_events(log).where(known_user() & ~F.col("page").isin(*CANCEL_PAGES))
     n = F.count("*")
@@ -54,7 +56,7 @@ def user_features(log: DataFrame) -> DataFrame:
     # Every known user gets a row, even one whose only events are cancellations.
     users = log.where(known_user()).select("userId").distinct()
     feats = users.join(feats, "userId", "left").fillna(0.0)
-    return feats.withColumn("user_id", F.col("userId").try_cast("int")).drop("userId")
+    return materialize(feats.withColumn("user_id", F.col("userId").try_cast("int")).drop("userId"))
 
 
 def _feature_cols(df: DataFrame) -> list[str]:

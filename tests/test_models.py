@@ -45,3 +45,17 @@ def test_every_known_user_gets_one_segment(spark, folders):
     seg = models.listener_segments(spark, folders["sf0.01"])
     assert seg.count() == seg.select("user_id").distinct().count()
     assert seg.where((F.col("segment") < 0) | (F.col("segment") >= 4)).count() == 0
+
+
+def test_listener_features_are_computed_once(spark, tmp_path):
+    # Events made up for the test.
+    rows = [(str(u), s, "NextSong", "paid", f"song {s}", 200.0 + s) for u in range(5) for s in range(3)]
+    log = spark.createDataFrame(rows, "userId string, sessionId long, page string, level string, song string, length double")
+    for name, kind in (("artist", "string"), ("auth", "string"), ("firstName", "string"), ("gender", "string"), ("itemInSession", "long"),
+                       ("lastName", "string"), ("location", "string"), ("method", "string"), ("registration", "double"),
+                       ("status", "long"), ("ts", "long"), ("userAgent", "string")):
+        log = log.withColumn(name, F.lit(None).cast(kind))
+    log.write.parquet(str(tmp_path / "log"))
+    features = models.user_features(spark.read.parquet(str(tmp_path / "log")))
+    assert features.count() == 5
+    assert features.inputFiles() == []  # training reads the stored rows, not the log
