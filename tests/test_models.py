@@ -59,3 +59,7 @@ def test_listener_features_are_computed_once(spark, tmp_path):
     features = models.user_features(spark.read.parquet(str(tmp_path / "log")))
     assert features.count() == 5
     assert features.inputFiles() == []  # training reads the stored rows, not the log
+
+
+def test_churn_scores_read_stored_features(spark, folders):
+    assert models.churn_prediction(spark, folders["sf0.01"]).inputFiles() == []
