@@ -107,7 +107,8 @@ def song_recommendations(spark: SparkSession, folder: str, n: int = 10, rank: in
     facts = star_jobs.fact_songplays(spark, folder).where(
         F.col("song_id").isNotNull() & F.col("user_id").isNotNull()
     )
-    plays = facts.groupBy("user_id", "song_id").agg(F.count("*").alias("plays"))
+    # Stored, because the model and every group of users below read them again.
+    plays = materialize(facts.groupBy("user_id", "song_id").agg(F.count("*").alias("plays")))
     songs = with_surrogate_key(plays.select("song_id").distinct(), "item", 0)
     ratings = plays.join(songs, "song_id").select(
         "user_id", F.col("item").cast("int").alias("item"), F.col("plays").cast("float").alias("plays")

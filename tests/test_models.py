@@ -63,3 +63,7 @@ def test_listener_features_are_computed_once(spark, tmp_path):
 
 def test_churn_scores_read_stored_features(spark, folders):
     assert models.churn_prediction(spark, folders["sf0.01"]).inputFiles() == []
+
+
+def test_recommendations_read_stored_play_counts(spark, folders):
+    assert models.song_recommendations(spark, folders["sf0.01"]).inputFiles() == []
