@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_STORED = "_stored"
+
 
 def new_rows(
     candidates: DataFrame,
@@ -16,7 +18,9 @@ def new_rows(
 
     Rows compare whole, column by column with NULL equal to NULL
     (``EXCEPT DISTINCT``); ``existing`` is read with the candidates' columns,
-    so extra columns such as a surrogate id are ignored.
+    so extra columns such as a surrogate id are ignored.  One grouping of both finds
+    repeated and stored rows together, so each row is shuffled once; ``subtract``
+    shuffles the candidates for its join and again to drop repeats.
 
     When ``prune_col`` and its candidate ``bounds`` (least, greatest) are
     given (as text, cast to the column's type, so no time zone is involved),
@@ -34,4 +38,6 @@ def new_rows(
             target = target.where(
                 c.isNull() | c.between(F.lit(lo).cast(dtype), F.lit(hi).cast(dtype))
             )
-    return candidates.subtract(target)
+    both = candidates.withColumn(_STORED, F.lit(False)).unionByName(target.withColumn(_STORED, F.lit(True)))
+    found = both.groupBy(*candidates.columns).agg(F.max(_STORED).alias(_STORED))
+    return found.where(~F.col(_STORED)).drop(_STORED)

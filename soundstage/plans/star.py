@@ -51,9 +51,14 @@ def build_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
 
 def facts_of(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """``build_songplays`` for rows of ``played``."""
+    return repeated_facts_of(plays, staged_songs).distinct()
+
+
+def repeated_facts_of(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """``facts_of`` with its repeats, for a step that drops them itself."""
     # Catalog repeats cannot add distinct facts, so collapse them before the join.
     songs = staged_songs.select("title", "duration", "song_id", "artist_id").distinct()
-    return match_events(plays, songs).select(*PAYLOAD).distinct()
+    return match_events(plays, songs).select(*PAYLOAD)
 
 
 def unmatched_facts(plays: DataFrame) -> DataFrame:

@@ -189,7 +189,7 @@ class Warehouse:
                 added, n = self.append_new(star.build_songs(songs), name)
             elif name == "songplays":
                 dates = storage.dates_of(events, epoch_ms_to_date("ts"))
-                added, n = self._append_facts(star.build_songplays(events, songs), dates)
+                added, n = self._append_facts(star.repeated_facts_of(star.played(events), songs), dates)
                 facts = added
             elif name == "users":
                 added, n = self.append_new(star.build_users(events), name)
@@ -211,7 +211,7 @@ class Warehouse:
         return rows.join(erased, user, "left_anti").select(*rows.columns)
 
     def without_wrong(self, facts: DataFrame, dates: list) -> DataFrame:
-        """The distinct ``facts``, all from ``dates``, that no correction found wrong."""
+        """The ``facts``, all from ``dates``, that no correction found wrong."""
         if not self.spark.catalog.tableExists(f"{self.db}.{WRONG_FACTS}"):
             return facts
         wrong = self.table(WRONG_FACTS).where(storage.on_dates(F.to_date("start_time"), dates))

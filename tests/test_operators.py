@@ -25,6 +25,19 @@ def test_new_rows_treat_null_as_equal(spark):
     assert sorted(new_rows(cands, stored).collect()) == [(3, None)]
 
 
+def test_new_rows_shuffle_each_row_once(spark):
+    cands = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "a int, b string")
+    stored = spark.createDataFrame([(1, None)], "a int, b string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        new = new_rows(cands, stored)
+        assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert new.collect() == [(2, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_rounded_lookup_keeps_unmatched_and_null_keys(spark):
     left = spark.createDataFrame(
         [("x", 1.0004), ("x", 1.0005), (None, 1.0), ("y", None)], "k string, m double"
