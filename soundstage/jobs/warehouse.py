@@ -69,16 +69,25 @@ def idempotent_reload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, row_count bigint")
 
 
+def _fact_prints(wh: Warehouse) -> DataFrame:
+    """Each stored fact's id with a hash of its values, which shows whether the fact is
+    the same later without moving its long texts.  NULLs are hashed by their place."""
+    values = [F.col(c) for c in star.PAYLOAD]
+    return wh.table("songplays").select(
+        "songplay_id", F.xxhash64(*values, *[v.isNull() for v in values]).alias("print")
+    )
+
+
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after songs and songplays, then rerun in full: the rerun
     completes it without duplicates, and stored ids do not change."""
     wh = Warehouse.fresh(spark)
     events, songs = star_jobs.staged_events(spark, folder), star_jobs.staged_songs(spark, folder)
     wh.load(events, songs, tables=("songs", "songplays"))
-    snapshot = materialize(wh.table("songplays"))
+    before = materialize(_fact_prints(wh))
     wh.load(events, songs)
     stored = wh.table("songplays")
-    kept = snapshot.subtract(stored).count() == 0
+    kept = before.join(_fact_prints(wh), ["songplay_id", "print"], "left_anti").isEmpty()
     distinct_ids = stored.select("songplay_id").distinct().count() == stored.count()
     counts = wh.row_counts()
     rows = [(t, counts[t], bool(kept and distinct_ids)) for t in S.LOAD_ORDER]
