@@ -151,8 +151,9 @@ def rematch_songplays(spark: SparkSession, folder: str) -> DataFrame:
     after, with ``action`` kept, added (now matched) or removed (the unmatched row)."""
     wh, events, songs = _loaded(spark, folder)
     late = materialize(accepted_songs(spark, folder))
+    first_new = wh.next_id()
     added, removed = corrections.rematch(wh, events, songs, late)
-    kept = wh.table("songplays").select(*star.PAYLOAD).subtract(added)
+    kept = wh.facts_before(first_new).select(*star.PAYLOAD)
     parts = (("kept", kept), ("added", added), ("removed", removed))
     return reduce(DataFrame.unionByName, [df.withColumn("action", F.lit(action)) for action, df in parts])
 

@@ -235,7 +235,7 @@ class Warehouse:
         used as they are; after an interrupted load they are read from the table.
         """
         covered = int(self._property("times", _TIMES_COVER, 0))
-        end = int(self._property("songplays", _NEXT_ID, 0))
+        end = self.next_id()
         if end == covered:
             cols = ", ".join(f"`{c}` {t}" for c, t in S.STAR_TABLES["times"])
             return self.spark.createDataFrame([], cols), 0
@@ -256,10 +256,18 @@ class Warehouse:
     def _set_property(self, table: str, key: str, value) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
+    def next_id(self) -> int:
+        """The id that the next new fact gets; all facts stored so far have lower ones."""
+        return int(self._property("songplays", _NEXT_ID, 0))
+
+    def facts_before(self, first_new: int) -> DataFrame:
+        """The stored facts that are older than the id ``first_new``, an earlier ``next_id``."""
+        return self.table("songplays").where(F.col("songplay_id") < first_new)
+
     def with_new_ids(self, facts: DataFrame, n: int) -> DataFrame:
         """``n`` materialised facts with ids that no fact ever had.  The ids are taken
         before they are used, so not even a deleted fact's id comes back."""
-        start = int(self._property("songplays", _NEXT_ID, 0))
+        start = self.next_id()
         self._set_property("songplays", _NEXT_ID, start + n)
         return with_surrogate_key(facts, "songplay_id", start, materialized=True)
 

@@ -24,6 +24,16 @@ def store(spark):
     return wh, add
 
 
+def test_facts_before_an_id_are_read_without_a_shuffle(store):
+    wh, add = store
+    add(("a", "x"), ("b", "x"))
+    first_new = wh.next_id()
+    add(("c", "x"))
+    old = wh.facts_before(first_new)
+    assert sorted(r.location for r in old.collect()) == ["a", "b"]
+    assert "Exchange" not in old._jdf.queryExecution().executedPlan().toString()
+
+
 def test_prints_tell_facts_apart_by_every_value(store):
     wh, add = store
     add(("a", None), (None, "a"), ("a", "a"), ("a", None))
