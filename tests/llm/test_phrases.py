@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from soundstage.llm import phrases
@@ -79,3 +81,15 @@ def test_quicksort_counts_prefixes(monkeypatch):
     for depth, at, counts in phrases.frequent_prefixes(keys, weights, 30):
         got.update({tuple(int(k[i]) for k in keys[:depth]): int(n) for i, n in zip(at, counts)})
     assert got == {p: n for p, n in want.items() if n >= 30}
+
+
+def test_words_take_little_memory_beside_their_text():
+    text = "several words of a long text " * 150_000
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    phrases._words(batch.slice(0, 1))  # fills the caches
+    tracemalloc.start()
+    _, start, _, keys, _ = phrases._words(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(start) == 900_000 and len(np.unique(keys)) == 6
+    assert peak < 22 * len(text)
