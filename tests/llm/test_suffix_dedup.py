@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from soundstage.llm import suffix_dedup
 from soundstage.llm.suffix_dedup import common_prefixes, remove_repeats, suffix_array
 
 
@@ -67,3 +68,22 @@ def test_empty_table_and_own_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, N_BYTES string")
     assert remove_repeats(docs).columns == ["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     assert remove_repeats(docs).count() == 0
+
+
+def test_strings_that_occur_once_are_not_stored(spark, monkeypatch):
+    rows = []
+
+    def counted(keep):
+        def run(df, *label):
+            kept = keep(df, *label)
+            rows.append(kept.count())
+            return kept
+        return run
+
+    for name in ("stored", "materialize"):
+        monkeypatch.setattr(suffix_dedup, name, counted(getattr(suffix_dedup, name)))
+    r = random.Random(5)
+    texts = ["".join(r.choice("abcdefgh ") for _ in range(900)) for _ in range(20)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [x.n_removed for x in remove_repeats(docs, 100).collect()] == [0] * 20
+    assert rows and not any(rows)
