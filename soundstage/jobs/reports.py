@@ -299,26 +299,29 @@ def user_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     into a type-2 history that facts can join by time.
     """
     attrs = list(USER_ATTRIBUTES)
-    ev = (
-        listen_log(spark, folder)
-        .where(F.col("ts").isNotNull() & known_user())
-        .select("userId", "ts", *attrs)
-        .distinct()
-    )
-    order = ["ts", *attrs]
-    bucket = F.floor(F.col("ts") / F.lit(HOUR_MS * 24))
-    prev = with_previous(ev, ["userId"], order, bucket, ["ts", *attrs])
-    first = F.col("prev_ts").isNull()
-    changed = reduce(lambda a, b: a | b, [~F.col(a).eqNullSafe(F.col(f"prev_{a}")) for a in attrs])
-    # Flagged rows feed both the per-bucket counts and the rows themselves.
-    flagged = materialize(prev.withColumn("_new", first | changed))
-    numbered = running_count(flagged, ["userId"], order, bucket, "_new", "version_no")
-    versions = numbered.groupBy("userId", "version_no").agg(
+    day = F.floor(F.col("ts") / F.lit(HOUR_MS * 24)).alias("day")
+    ev = listen_log(spark, folder).where(F.col("ts").isNotNull() & known_user()).select("userId", day, "ts", *attrs)
+
+    def new_version(window) -> Column:
+        same = [F.col(a).eqNullSafe(F.lag(a).over(window)) for a in attrs]
+        return ~reduce(Column.__and__, same) | (F.row_number().over(window) == 1)
+
+    # Each day of a user is first reduced to its runs of equal attributes.  Repeated events
+    # stand side by side there, so they are dropped without a shuffle of their own.
+    in_day = Window.partitionBy("userId", "day").orderBy("ts", *attrs)
+    marked = ev.select("*", new_version(in_day).alias("_new"), F.lag("ts").over(in_day).alias("_before"))
+    runs = marked.select("*", F.count_if("_new").over(in_day).alias("run")).groupBy("userId", "day", "run", *attrs).agg(
         F.min("ts").alias("from_ts"),
-        *[F.min(a).alias(a) for a in attrs],
-        F.count("*").alias("events"),
+        F.count_if(F.col("_new") | (F.col("ts") != F.col("_before"))).alias("events"),
+    )
+    # A user has few runs more than versions, so the per-user windows stay small.
+    by_run = Window.partitionBy("userId").orderBy("day", "run")
+    numbered = runs.select("*", new_version(by_run).alias("_new")).select(
+        "*", F.count_if("_new").over(by_run).alias("version_no")
+    )
+    versions = numbered.groupBy("userId", "version_no", *attrs).agg(
+        F.min("from_ts").alias("from_ts"), F.sum("events").alias("events")
     )
-    # A user has one row per version here, so the per-user window stays small.
     nxt = F.lead("from_ts").over(Window.partitionBy("userId").orderBy("version_no"))
     return versions.select(
         F.col("userId").try_cast("int").alias("user_id"),

@@ -44,6 +44,12 @@ def test_scan_reads_only_needed_columns(spark, folders):
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(userId)" in plan
 
 
+def test_user_history_shuffles_events_once(spark, folders):
+    plan = _plan(reports.user_dimension_history(spark, folders["sf0.001"]))
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    assert sorted(keys) == ["userId", "userId, day"] and plan.count("FileScan parquet") == 1
+
+
 def test_bucketed_join_needs_no_shuffle(spark, folders):
     from soundstage.jobs import warehouse
 
