@@ -21,6 +21,7 @@ from ..sources import ingest as I
 from .log_streams import read_text_file_stream, run_stream, write_batch
 
 CATALOG = "staged_catalog"
+BATCH_BYTES = 8 << 30
 
 
 def seed_catalog(warehouse: Warehouse, songs: DataFrame) -> None:
@@ -40,16 +41,18 @@ def _add_songs(warehouse: Warehouse, songs: DataFrame) -> None:
 
 def start_warehouse(
     spark: SparkSession, log_landing: str, song_landing: str, warehouse: Warehouse, staging: str, checkpoint: str,
-    files_per_batch: int = 1000, once: bool = True,
+    bytes_per_batch: int = BATCH_BYTES, once: bool = True,
 ) -> StreamingQuery:
     """Load log files and song files as they land.
 
     Needs ``seed_catalog`` once before the first start.  Accepted log lines stay under
     ``staging``, because a late song can match any of them; rejected lines and
-    documents go to the table ``load_errors``.
+    documents go to the table ``load_errors``.  A batch takes up to ``bytes_per_batch`` of
+    each folder, however many files that is: song files are tiny, and each batch looks
+    through the stored lines again.
     """
-    logs = read_text_file_stream(spark, log_landing, files_per_batch).withColumn("is_song", F.lit(False))
-    docs = read_text_file_stream(spark, song_landing, files_per_batch, whole=True).withColumn("is_song", F.lit(True))
+    logs = read_text_file_stream(spark, log_landing, bytes_per_batch=bytes_per_batch).withColumn("is_song", F.lit(False))
+    docs = read_text_file_stream(spark, song_landing, whole=True, bytes_per_batch=bytes_per_batch).withColumn("is_song", F.lit(True))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch, started = materialize(batch), load_time_now()
