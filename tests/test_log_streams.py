@@ -4,14 +4,31 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from soundstage import schemas as S
 from soundstage.jobs import star
 from soundstage.plans.warehouse import Warehouse
-from soundstage.session import scratch_path
+from soundstage.session import read_table, scratch_path
+from soundstage.streaming import log_streams as L
 from soundstage.streaming import star_stream
 
 from .compare import rows
 
 
+def test_copies_that_landed_earlier_arrive_in_later_batches(spark, folders):
+    log = read_table(spark, folders["odd"], "listen_log")
+    landing, out, checkpoint = (scratch_path(spark, name) for name in ("landing", "out", "checkpoint"))
+    copies = [log, log.withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 1 DAY")), log]
+    for part in copies:
+        part.coalesce(1).write.mode("append").parquet(landing)
+        L.start_dedupe_events(L.read_parquet_stream(spark, landing, log.schema), out, checkpoint)
+    want = copies[1].groupBy(*S.LOG_EVENT_FIELDS).agg(F.min("landed_at"))
+    assert rows(L.deduped_events(spark, out).collect()) == rows(want.collect())
+    assert spark.read.parquet(os.path.join(out, "events")).count() == want.count()
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
 def test_many_small_song_files_are_one_batch(spark, folders):
     logs, songs, staging, checkpoint = (scratch_path(spark, name) for name in ("logs", "songs", "staging", "checkpoint"))
     os.makedirs(logs), os.makedirs(songs)
