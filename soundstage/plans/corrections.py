@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.lookup import rounded_lookup, with_match, without_match
-from ..session import materialize
+from ..session import materialize, stored
 from . import star, storage
 from .warehouse import ERASED_USERS, WRONG_FACTS, Warehouse
 
@@ -33,8 +33,8 @@ def change_facts(warehouse: Warehouse, added: DataFrame, removed: DataFrame) ->
     dates = storage.dates_of(added.unionByName(removed), F.to_date("start_time"))
     if not dates:
         return
-    stored = warehouse.facts_on(dates)
-    kept = stored.join(removed, _same(stored, removed, star.PAYLOAD), "left_anti")
+    there = warehouse.facts_on(dates)
+    kept = there.join(removed, _same(there, removed, star.PAYLOAD), "left_anti")
     warehouse.replace_facts(kept.unionByName(warehouse.with_new_ids(added, added.count())), dates)
     warehouse.append_times()
 
@@ -58,9 +58,9 @@ def rematch(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, late: D
     own = [c for c in star.PAYLOAD if c not in ("song_id", "artist_id")]
     alike = plays.join(bare, _same(plays, bare, own), "left_semi")
     needed = star.unmatched_facts(without_match(alike, songs, **_BY)).unionByName(found)
-    stored = warehouse.facts_on(dates).select(*star.PAYLOAD)
-    removed = materialize(bare.intersect(stored).subtract(needed))
-    added = materialize(found.subtract(stored))
+    there = warehouse.facts_on(dates).select(*star.PAYLOAD)
+    removed = materialize(bare.intersect(there).subtract(needed))
+    added = materialize(found.subtract(there))
     change_facts(warehouse, added, removed)
     return added, removed
 
@@ -120,11 +120,16 @@ def doubtful_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     key = ["song", "length", "artist"]
     catalog = songs.select("title", "duration", "song_id", "artist_id", "artist_name").distinct()
     plays = star.played(events, "artist").where("song IS NOT NULL AND length IS NOT NULL")
-    own = F.col("artist_name") == F.col("artist")
-    sure = rounded_lookup(plays.select(*key).distinct(), catalog, **_BY, right_cols=("artist_name",)).where(own)
-    sure = sure.select(*key, F.lit(True).alias("sure")).distinct()
-    matches = rounded_lookup(plays, catalog, **_BY, right_cols=("song_id", "artist_id", "artist_name")).join(sure, key, "left")
-    wrong = F.coalesce(F.col("sure") & ~F.coalesce(own, F.lit(False)), F.lit(False))
+    own = F.coalesce(F.col("artist_name") == F.col("artist"), F.lit(False))
+    found = rounded_lookup(plays.select(*key).distinct(), catalog, **_BY, right_cols=("artist_name",))
+    # Few songs match their own artist and another one; only events alike to their plays are matched in full.
+    mixed = found.groupBy(*key).agg(F.max(own).alias("sure"), F.min(own).alias("only")).where("sure AND NOT only")
+    mixed = stored(mixed.select(*key, "sure"), "mixed-matches")
+    said = [c for c in star.PAYLOAD if c not in ("song_id", "artist_id")]
+    suspects = stored(plays.join(mixed, key, "left_semi").select(*said).distinct(), "suspect-plays")
+    plays = plays.join(suspects, _same(plays, suspects, said), "left_semi")
+    matches = rounded_lookup(plays, catalog, **_BY, right_cols=("song_id", "artist_id", "artist_name")).join(mixed, key, "left")
+    wrong = F.coalesce(F.col("sure") & ~own, F.lit(False))
     # Another event may give the same fact rightly; then it isn't wrong.
     facts = matches.groupBy(*star.PAYLOAD).agg(F.min(wrong).alias("wrong")).where("wrong")
     return facts.select(*star.PAYLOAD)

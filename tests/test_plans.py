@@ -50,6 +50,13 @@ def test_user_history_shuffles_events_once(spark, folders):
     assert sorted(keys) == ["userId", "userId, day"] and plan.count("FileScan parquet") == 1
 
 
+def test_only_suspect_plays_are_matched_in_full(spark, folders):
+    from soundstage.plans.corrections import doubtful_matches
+
+    events, songs = (staged(spark, folders["sf0.001"]) for staged in (star.staged_events, star.staged_songs))
+    assert "suspect-plays" in _plan(doubtful_matches(events, songs))
+
+
 def test_bucketed_join_needs_no_shuffle(spark, folders):
     from soundstage.jobs import warehouse
 
